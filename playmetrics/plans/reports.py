@@ -50,3 +50,10 @@ def heavy_hitter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener sessions separated by 30 minutes of silence."""
     return reports.listening_sessions(read_table(spark, data_dir, "streams"))
+
+
+def artist_co_listen_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of artists values linked by listeners who played both on one day."""
+    from playmetrics.operators.graph import artist_co_listen_components as components
+
+    return components(read_table(spark, data_dir, "streams"), read_table(spark, data_dir, "songs"))
