@@ -13,7 +13,7 @@ from playmetrics.functions import epoch_seconds, utc_date, utc_hour
 from playmetrics.operators.genre_kpis import timed_play_counts
 from playmetrics.operators.ranking import rank_within
 from playmetrics.operators.relational import listings
-from playmetrics.operators.song_kpis import UNIQUE_USERS_RSD
+from playmetrics.operators.song_kpis import SKETCH_LG_K, estimated_distinct
 
 
 def play_counts(streams: DataFrame) -> DataFrame:
@@ -34,14 +34,14 @@ def daily_active_listeners(streams: DataFrame) -> DataFrame:
         F.when(F.col("listeners") > 0, F.col("plays") / F.col("listeners")).alias("plays_per_listener"))
 
 
-def approx_hourly_unique_listeners(streams: DataFrame, rsd: float = UNIQUE_USERS_RSD) -> DataFrame:
-    """Exact plays and estimated distinct listeners per hour, in one pass."""
+def approx_hourly_unique_listeners(streams: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact plays and sketch-estimated distinct listeners per hour, in one pass."""
     return (streams.where(F.col("listen_time").isNotNull())
             .select(utc_date("listen_time").alias("listen_date"),
                     utc_hour("listen_time").alias("listen_hour"), "user_id")
             .groupBy("listen_date", "listen_hour")
             .agg(F.count(F.lit(1)).alias("plays"),
-                 F.approx_count_distinct("user_id", rsd).alias("listeners")))
+                 estimated_distinct("user_id", lg_k).alias("listeners")))
 
 
 def genre_hour_heatmap(streams: DataFrame, songs: DataFrame) -> DataFrame:

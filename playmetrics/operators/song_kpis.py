@@ -14,24 +14,31 @@ from playmetrics.functions import epoch_seconds, utc_date
 from playmetrics.operators.ranking import rank_within
 from playmetrics.operators.relational import listings
 
-# Relative standard error of the estimated distinct listener counts.
-UNIQUE_USERS_RSD = 0.05
+# Size of the distinct-listener sketches: 2^12 buckets, a relative standard
+# error of about 1.6%. Small groups are kept as exact hash lists inside the
+# sketch, so estimates of a few listeners are exact; sketches merge, so
+# partial aggregation ships one compact sketch per group and task.
+SKETCH_LG_K = 12
+
+
+def estimated_distinct(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-null values (0 when all are null)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
 def song_daily_kpis(streams: DataFrame, exact: bool = False) -> DataFrame:
     """Plays, distinct listeners and epoch-second sum and mean per track and day.
 
     Plays without a track id are dropped; plays without a time form the null
-    ``report_date`` group. ``unique_users`` is a HyperLogLog++ estimate unless
-    ``exact`` is set. The sum is exact in 64-bit integers and the mean divides
+    ``report_date`` group. ``unique_users`` is a HyperLogLog sketch estimate
+    unless ``exact`` is set. The sum is exact in 64-bit integers and the mean divides
     it once, so the result does not depend on partitioning.
     """
     plays = (streams.where(F.col("track_id").isNotNull())
              .select("track_id", "user_id",
                      utc_date("listen_time").alias("report_date"),
                      epoch_seconds("listen_time").alias("epoch_s")))
-    users = (F.count_distinct("user_id") if exact
-             else F.approx_count_distinct("user_id", UNIQUE_USERS_RSD))
+    users = F.count_distinct("user_id") if exact else estimated_distinct("user_id")
     daily = plays.groupBy("track_id", "report_date").agg(
         F.count(F.lit(1)).alias("total_listens"),
         users.alias("unique_users"),
