@@ -26,13 +26,14 @@ def estimated_distinct(col: str, lg_k: int = SKETCH_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
-def song_daily_kpis(streams: DataFrame, exact: bool = False) -> DataFrame:
+def song_daily_kpis(streams: DataFrame, exact: bool = False, with_timed: bool = False) -> DataFrame:
     """Plays, distinct listeners and epoch-second sum and mean per track and day.
 
     Plays without a track id are dropped; plays without a time form the null
     ``report_date`` group. ``unique_users`` is a HyperLogLog sketch estimate
     unless ``exact`` is set. The sum is exact in 64-bit integers and the mean divides
-    it once, so the result does not depend on partitioning.
+    it once, so the result does not depend on partitioning. ``with_timed``
+    adds ``timed_plays``, the plays with a time that the mean divides by.
     """
     plays = (streams.where(F.col("track_id").isNotNull())
              .select("track_id", "user_id",
@@ -45,11 +46,13 @@ def song_daily_kpis(streams: DataFrame, exact: bool = False) -> DataFrame:
         F.sum("epoch_s").alias("total_listening_time"),
         F.count("epoch_s").alias("_timed"),
     )
-    return daily.select(
+    out = daily.select(
         "track_id", "report_date", "total_listens", "unique_users", "total_listening_time",
         F.when(F.col("_timed") > 0, F.col("total_listening_time") / F.col("_timed"))
         .alias("avg_listening_time_per_user"),
+        F.col("_timed").alias("timed_plays"),
     )
+    return out if with_timed else out.drop("timed_plays")
 
 
 def song_details_join(daily: DataFrame, songs: DataFrame) -> DataFrame:
@@ -82,8 +85,11 @@ CHART_COLUMNS = ["report_date", "track_id", "track_name", "artists", "track_genr
 
 
 def song_chart(streams: DataFrame, songs: DataFrame, per_genre: int = 3, per_day: int = 5,
-               exact: bool = False) -> DataFrame:
-    """The daily chart: top songs per genre and day, then the day's top entries."""
-    details = song_details_join(song_daily_kpis(streams, exact), songs)
+               exact: bool = False, with_timed: bool = False) -> DataFrame:
+    """The daily chart: top songs per genre and day, then the day's top entries.
+
+    ``with_timed`` keeps ``timed_plays`` for loaders that store the exact mean.
+    """
+    details = song_details_join(song_daily_kpis(streams, exact, with_timed), songs)
     ranked = top_daily_entries(top_songs_per_genre(details, per_genre), per_day)
-    return ranked.select(*CHART_COLUMNS)
+    return ranked.select(*CHART_COLUMNS, *(["timed_plays"] if with_timed else []))
