@@ -221,3 +221,39 @@ def listening_sessions(streams: DataFrame, gap_seconds: int = 1800,
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros(F.col("last_us") + gap_us).alias("session_end"),
         "plays", "tracks")
+
+
+def genre_share_trend(genre_kpis: DataFrame) -> DataFrame:
+    """Each genre's share of the day next to its share the calendar day before.
+
+    ``genre_kpis`` are genre KPI rows (``listen_date``, ``track_genre``,
+    ``popularity_index``). ``previous_index`` is null when the genre had no
+    plays the day before; ``change`` is then null too.
+    """
+    today = genre_kpis.select("listen_date", "track_genre", "popularity_index")
+    before = today.select(F.date_add("listen_date", 1).alias("listen_date"), "track_genre",
+                          F.col("popularity_index").alias("previous_index"))
+    joined = today.join(before, ["listen_date", "track_genre"], "left")
+    return joined.select("listen_date", "track_genre", "popularity_index", "previous_index",
+                         (F.col("popularity_index") - F.col("previous_index")).alias("change"))
+
+
+def listener_retention(streams: DataFrame, days: int = 7) -> DataFrame:
+    """Per cohort of listeners by first UTC listening day: how many came back within ``days``.
+
+    A listener is retained when they played on any of the ``days`` days after
+    their first day. Plays without a listener or a time are left out. Work is
+    two aggregations (first day per listener, active days per listener) and a
+    join on the listener, so a heavy account is a few rows.
+    """
+    active = (streams.where(F.col("user_id").isNotNull() & F.col("listen_time").isNotNull())
+              .select("user_id", utc_date("listen_time").alias("day")).distinct())
+    first = active.groupBy("user_id").agg(F.min("day").alias("cohort_date"))
+    back = F.datediff("day", "cohort_date")
+    per_user = (active.join(first, "user_id", "inner")
+                .groupBy("user_id", "cohort_date")
+                .agg(F.max(((back >= 1) & (back <= days)).cast("int")).alias("retained")))
+    cohorts = per_user.groupBy("cohort_date").agg(
+        F.count(F.lit(1)).alias("listeners"), F.sum("retained").cast("long").alias("retained_7d"))
+    return cohorts.select("cohort_date", "listeners", "retained_7d",
+                          (F.col("retained_7d") / F.col("listeners")).alias("retention_7d"))

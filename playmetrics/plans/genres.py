@@ -58,3 +58,8 @@ def key_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = genre_level_kpis(spark, data_dir)
     return relational.key_anti_join(read_table(spark, data_dir, "genre_kpi_store"), batch,
                                     GENRE_KPI_KEY)
+
+
+def genre_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each genre's share of plays."""
+    return reports.genre_share_trend(genre_level_kpis(spark, data_dir))

@@ -57,3 +57,8 @@ def artist_co_listen_components(spark: SparkSession, data_dir: str) -> DataFrame
     from playmetrics.operators.graph import artist_co_listen_components as components
 
     return components(read_table(spark, data_dir, "streams"), read_table(spark, data_dir, "songs"))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-listening-day cohort that listens again within 7 days."""
+    return reports.listener_retention(read_table(spark, data_dir, "streams"))
