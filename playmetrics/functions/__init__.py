@@ -7,6 +7,7 @@ from playmetrics.functions.columns import (
     epoch_seconds,
     is_decimal_text,
     is_integer_text,
+    parse_listen_time,
     session_id,
     utc_date,
     utc_hour,
@@ -19,6 +20,7 @@ __all__ = [
     "epoch_seconds",
     "is_decimal_text",
     "is_integer_text",
+    "parse_listen_time",
     "session_id",
     "utc_date",
     "utc_hour",

@@ -40,6 +40,21 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.unix_seconds(_col(ts))
 
 
+def parse_listen_time(text: str | Column, on_error: str = "null",
+                      pattern: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> Column:
+    """Text in UTC to a timestamp. ``on_error='null'`` turns malformed text into
+    null; ``'raise'`` fails the query on it (as a strict load should)."""
+    zoned = F.concat(_col(text), F.lit("+00:00"))
+    fmt = F.lit(pattern + "XXX")
+    if on_error == "raise":
+        parsed = F.try_to_timestamp(zoned, fmt)
+        return F.when(_col(text).isNull() | parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(F.concat(F.lit("malformed listen_time: "), _col(text))))
+    if on_error != "null":
+        raise ValueError("on_error must be 'null' or 'raise'")
+    return F.try_to_timestamp(zoned, fmt)
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC."""
     days = F.floor(epoch_seconds(ts) / SECONDS_PER_DAY).cast("int")

@@ -32,3 +32,24 @@ def top_by_count(count: str | Column, value: str | Column) -> Column:
     count = F.col(count) if isinstance(count, str) else count
     value = F.col(value) if isinstance(value, str) else value
     return F.min(F.struct((-count).alias("neg_count"), value.alias("value")))
+
+
+def sort_rows(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
+    """Sort by ``cols``; ascending keys put nulls last, descending keys too."""
+    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
+             for c, asc in zip(cols, ascending)]
+    return df.orderBy(*order)
+
+
+def first_per_group(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
+                    ascending: Sequence[bool]) -> DataFrame:
+    """The first row of each group in the given order (ties broken by the order only).
+
+    Unlike ``dropDuplicates`` this honours the order. Filtering on
+    ``row_number() == 1`` lets Spark keep a partial top-1 per partition before
+    the shuffle.
+    """
+    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
+             for c, asc in zip(cols, ascending)]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")

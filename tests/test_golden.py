@@ -133,3 +133,28 @@ def test_repeated_and_null_rows_count(spark):
     assert [(r.listen_count, r.total_listens) for r in g] == [(3, 4)]
     daily = song_daily_kpis(streams, exact=True).where(F.col("report_date").isNull()).collect()
     assert [(r.total_listens, r.total_listening_time, r.avg_listening_time_per_user) for r in daily] == [(1, None, None)]
+
+
+def test_first_per_group_and_sort(spark):
+    from playmetrics.operators.ranking import first_per_group, sort_rows
+
+    df = spark.createDataFrame([("d", "g", "t2", 3), ("d", "g", "t1", 3), ("d", "g", "t3", 5),
+                                ("d", None, "t4", 1)], "day string, genre string, track string, n long")
+    top = first_per_group(df, ["day", "genre"], ["n", "track"], [False, True]).collect()
+    assert sorted((r.genre or "", r.track) for r in top) == [("", "t4"), ("g", "t3")]
+    ordered = [r.track for r in sort_rows(df, ["genre", "n", "track"], [True, False, True]).collect()]
+    assert ordered == ["t3", "t1", "t2", "t4"]
+
+
+def test_parse_listen_time(spark):
+    from pyspark.errors import PySparkException
+
+    from playmetrics.functions import parse_listen_time
+
+    df = spark.createDataFrame([("2024-06-25 10:00:00",), ("2024-06-25 10:00:00.5",), (None,), ("bad",)],
+                               "t string")
+    got = [r.ts for r in df.select(parse_listen_time("t").alias("ts")).collect()]
+    assert got[0] == dt.datetime(2024, 6, 25, 10, 0) and got[2] is None and got[3] is None
+    assert got[1] == dt.datetime(2024, 6, 25, 10, 0, 0, 500000)
+    with pytest.raises(PySparkException):
+        df.select(parse_listen_time("t", on_error="raise")).collect()
