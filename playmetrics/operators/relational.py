@@ -2,9 +2,9 @@
 
 All joins are equi-joins on the natural keys; null keys never match. No
 strategy is forced: Spark broadcasts a side only when its measured size is
-under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merges, with
-adaptive execution splitting skewed partitions (one track can hold a large
-share of all plays).
+under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merges.
+Row-level joins of raw plays split hot keys explicitly (``salted_join``),
+since one track or account can hold a large share of all plays.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions import age_band
+from playmetrics.operators.skew import salted_join
 
 
 def drop_null_keys(df: DataFrame, subset: Sequence[str]) -> DataFrame:
@@ -34,8 +35,8 @@ def listings(songs: DataFrame, *cols: str) -> DataFrame:
 def plays_left_join(streams: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play paired with each of its listings; unknown tracks stay once."""
     cat = listings(songs, "id", "track_genre", "duration_ms").withColumnRenamed("id", "song_id")
-    return (streams.select("user_id", "track_id", "listen_time", "source_file")
-            .join(cat, "track_id", "left")
+    plays = streams.select("user_id", "track_id", "listen_time", "source_file")
+    return (salted_join(plays, cat, "track_id", "left")
             .select("user_id", "track_id", "listen_time", "source_file",
                     "song_id", "track_genre", "duration_ms"))
 
@@ -44,9 +45,9 @@ def plays_star_join(streams: DataFrame, songs: DataFrame, users: DataFrame) -> D
     """Plays paired with every matching listing and listener row (inner)."""
     cat = listings(songs, "id", "artists", "track_genre").withColumnRenamed("id", "song_id")
     who = users.where(F.col("user_id").isNotNull()).select("user_id", "user_age")
-    return (streams.select("user_id", "track_id", "listen_time")
-            .join(cat, "track_id", "inner")
-            .join(who, "user_id", "inner")
+    plays = streams.select("user_id", "track_id", "listen_time")
+    with_song = salted_join(plays, cat, "track_id", "inner")
+    return (salted_join(with_song, who, "user_id", "inner")
             .select("user_id", "track_id", "listen_time", "song_id", "artists",
                     "track_genre", "user_age"))
 
@@ -59,8 +60,8 @@ def listener_age_bands(users: DataFrame) -> DataFrame:
 def age_group_lookup(streams: DataFrame, users: DataFrame) -> DataFrame:
     """Each play with the age band of every listener row sharing its user id."""
     bands = listener_age_bands(users.where(F.col("user_id").isNotNull())).drop("user_age")
-    return (streams.select("user_id", "track_id", "listen_time")
-            .join(bands, "user_id", "inner")
+    plays = streams.select("user_id", "track_id", "listen_time")
+    return (salted_join(plays, bands, "user_id", "inner")
             .select("user_id", "track_id", "listen_time", "age_group"))
 
 

@@ -76,3 +76,17 @@ def test_upserts_are_idempotent(spark, target, updates):
     again = replace_by_key(replaced, staged, ["k"])
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, replaced.collect()), key=str)
     assert {r.k for r in replaced.collect()} == set(target) | set(updates)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(large=st.lists(st.tuples(st.sampled_from(["hot", "a", "b", None]), st.integers(0, 3)), max_size=80),
+       small=st.lists(st.tuples(st.sampled_from(["hot", "a", "c", None]), st.integers(0, 3)), max_size=6),
+       how=st.sampled_from(["inner", "left"]))
+def test_salted_join_equals_plain_join(spark, large, small, how):
+    from playmetrics.operators.skew import salted_join
+
+    big = spark.createDataFrame(large, "k string, v long")
+    dim = spark.createDataFrame(small, "k string, w long")
+    got = sorted(map(tuple, salted_join(big, dim, "k", how, hot_share=0.2, salts=4).collect()), key=str)
+    want = sorted(map(tuple, big.join(dim, "k", how).collect()), key=str)
+    assert got == want
