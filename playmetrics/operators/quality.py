@@ -36,12 +36,12 @@ def required_columns_check(spark: SparkSession, columns: Mapping[str, Sequence[s
     schema = T.StructType([T.StructField("dataset", T.StringType()),
                            T.StructField("columns", T.ArrayType(T.StringType()))])
     names = spark.createDataFrame([(name, list(cols)) for name, cols in columns.items()], schema)
-    checks = None
+    missing = None
     for name in columns:
-        expr = F.when(F.col("dataset") == name, missing_columns(required[name], F.col("columns")))
-        checks = expr if checks is None else checks.when(F.col("dataset") == name,
-                                                         missing_columns(required[name], F.col("columns")))
-    return names.select("dataset", checks.alias("missing")).select(
+        check = missing_columns(required[name], F.col("columns"))
+        is_set = F.col("dataset") == name
+        missing = F.when(is_set, check) if missing is None else missing.when(is_set, check)
+    return names.select("dataset", missing.alias("missing")).select(
         "dataset", (F.size("missing") == 0).alias("ok"), "missing")
 
 
