@@ -7,7 +7,7 @@ import itertools
 import duckdb
 import pytest
 
-from playmetrics.operators.graph import artist_co_listen_components, connected_components
+from playmetrics.operators.graph import connected_components
 from playmetrics.plans import reports
 
 
