@@ -4,7 +4,8 @@
   files, compute the chart, write it as headered CSV, load its metrics into
   the song store (bad rows quarantined) and archive the consumed play files.
 * ``validated_kpi_run``: check every dataset and every play file for required
-  columns; only if all pass, upsert genre and hourly KPIs and archive.
+  columns; only if all pass, upsert genre and hourly KPIs and archive. A
+  malformed play time fails this run (the chart run reads it as null).
 
 Only verdicts (one boolean per run) and file paths reach the driver.
 """
@@ -34,8 +35,8 @@ def _play_files(spark: SparkSession, root: str, landing: str) -> DataFrame:
     return list_files(spark, f"{root}/{landing}").where(F.col("path").endswith(".csv"))
 
 
-def _plays(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    return union_files_by_name(spark, read_headers(files), strip_prefix=root)
+def _plays(spark: SparkSession, root: str, files: DataFrame, time_errors: str = "null") -> DataFrame:
+    return union_files_by_name(spark, read_headers(files), strip_prefix=root, time_errors=time_errors)
 
 
 def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_dir: str,
@@ -114,7 +115,8 @@ def validated_kpi_run(spark: SparkSession, upload_root: str, songs_dir: str, use
     report = dataset_columns_report(spark, songs_dir, users_dir, files).checkpoint(eager=True)
     passed = report.agg(F.bool_and("ok").alias("passed")).first()["passed"]
     if passed:
-        plays = _plays(spark, root, files)
+        # A malformed play time fails the run rather than vanish from the KPIs.
+        plays = _plays(spark, root, files, time_errors="raise")
         songs = read_csv(spark, songs_dir, SONGS, multiLine="true")
         users = read_csv(spark, users_dir, USERS)
         kpi_jobs.upsert_genre_kpis(spark, plays, songs, genre_store)
