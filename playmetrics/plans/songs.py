@@ -25,7 +25,7 @@ def song_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listeners per track and day (5% relative standard error)."""
+    """Estimated distinct listeners per track and day (sketch, about 1.6% relative error)."""
     return song_daily_kpis(spark, data_dir).select("track_id", "report_date", "unique_users")
 
 
