@@ -12,6 +12,8 @@ Only verdicts (one boolean per run) and file paths reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,7 @@ from playmetrics.sinks.csv_sink import write_csv_overwrite
 from playmetrics.sinks.merge import latest_per_key
 from playmetrics.sources.csv_files import list_files, read_csv, read_headers, union_files_by_name
 
+LOG = logging.getLogger(__name__)
 TEXT_CHART = T.StructType([T.StructField(f.name, T.StringType()) for f in SONG_CHART.fields])
 
 
@@ -56,8 +59,11 @@ def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_
     # Load what was exported: text metrics that fail to convert are skipped.
     exported = read_csv(spark, chart_dir, TEXT_CHART)
     parsed = parse_chart_metrics(exported)
-    parsed.where(~F.col("accepted")).drop(*[f"_{c}" for c in CHART_METRICS]) \
-        .write.mode("append").parquet(rejected_path)
+    rejected = parsed.where(~F.col("accepted")).drop(*[f"_{c}" for c in CHART_METRICS])
+    rejected.withColumn("run_chart_dir", F.lit(chart_dir)).write.mode("append").parquet(rejected_path)
+    skipped = spark.read.parquet(rejected_path).where(F.col("run_chart_dir") == chart_dir).count()
+    if skipped:
+        LOG.warning("skipped %d chart rows with unconvertible metrics; kept in %s", skipped, rejected_path)
     updates = latest_per_key(
         parsed.where(F.col("accepted")).select(
             "track_id", "report_date", *[F.col(f"_{c}").alias(c) for c in CHART_METRICS]),
