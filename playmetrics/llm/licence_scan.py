@@ -2,14 +2,14 @@
 
 Texts are normalised to lower-case words and compared by the Dice coefficient of their
 word pairs: twice the distinct pairs in both, divided by the number of pairs of both. Two texts can only reach a coefficient if their sizes are close
-enough, so the templates to compare with are looked up by size.
+enough, so the templates to compare with are looked up by size. Only parts with a key word
+such as "licens" are normalised and compared at all.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from playmetrics.llm.licence_templates import all_templates
 
+# A part without any of these is no licence. "cc0" stands for a dedication that names no licence.
+KEY_WORDS = ("licens", "copyright", "software", "cc0")
+
 
 def normalised_words(text: Column) -> Column:
     """Lower-case words of letters and digits, separated by single spaces."""
@@ -31,21 +34,10 @@ def word_pairs(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _template(name: str, text: str, reach: float, used: Counter) -> tuple[int, tuple[str, list[str], list[str]]]:
-    """A template's number of pairs; its name, distinct pairs and markers.
-
-    A part close enough to the template lacks at most the share ``1 - reach`` of its pairs. The
-    markers are words that more pairs than that contain, so such a part has one of them. Words of
-    five letters or more that many templates use come first, which keeps the markers of all few.
-    """
-    words = re.sub(r"[\W_]+", " ", text.lower()).split()
-    pairs = list(zip(words, words[1:]))
-    markers: list[str] = []
-    for word in sorted(set(words), key=lambda w: (len(w) < 5, -used[w], w)):
-        if sum(a in markers or b in markers for a, b in pairs) > (1 - reach) * len(pairs):
-            break
-        markers.append(word)
-    return len(pairs), (name, sorted({f"{a} {b}" for a, b in pairs}), markers)
+def names_a_licence(text: Column) -> Column:
+    """Whether the text has one of the key words that every licence or notice has."""
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(
+        Column.__or__, [F.contains(low, F.lit(word)) for word in KEY_WORDS]))
 
 
 def scan_licences(docs: DataFrame, *, min_dice: float = 0.85,
@@ -60,20 +52,16 @@ def scan_licences(docs: DataFrame, *, min_dice: float = 0.85,
     """
     by_size: dict[int, list] = {}
     reach = min_dice / (2 - min_dice)
-    templates = all_templates() if templates is None else templates
-    used = Counter(word for _, text in templates for word in set(re.findall(r"[^\W_]+", text.lower())))
-    markers = set()
-    for name, text in templates:
-        size, template = _template(name, text, reach, used)
-        markers.update(template[2])
-        for near in range(max(math.ceil(size * reach), 1), math.floor(size / reach) + 1):
-            by_size.setdefault(near, []).append((size, *template))
-    schema = ("pair_count int, candidates array<struct<size: int, licence: string, pairs: array<string>, "
-              "markers: array<string>>>")
+    for name, text in templates if templates is not None else all_templates():
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        for near in range(max(math.ceil(len(pairs) * reach), 1), math.floor(len(pairs) / reach) + 1):
+            by_size.setdefault(near, []).append((len(pairs), name, sorted(set(pairs))))
+    schema = ("pair_count int, candidates array<struct<size: int, licence: string, pairs: array<string>>>")
     sized = docs.sparkSession.createDataFrame(list(by_size.items()), schema)
 
     text = F.col("text")
-    docs = docs.where(text.rlike("(?iu)" + "|".join(sorted(markers))))
+    docs = docs.where(names_a_licence(text))
     blocks = F.split(text, r"\n[ \t\r]*\n\s*")
     kinds = [("line", F.split(text, "\n"), F.lit(True)),
              ("block", blocks, F.size(blocks) > 1),
@@ -82,17 +70,14 @@ def scan_licences(docs: DataFrame, *, min_dice: float = 0.85,
         docs.where(wanted).select(F.col("doc_id").cast("long"), F.lit(kind).alias("part"),
                                   F.posexplode(pieces).alias("position", "matched_text"))
         for kind, pieces, wanted in kinds])
-    words = parts.withColumn("words", normalised_words(F.col("matched_text")))
+    words = (parts.where(names_a_licence(F.col("matched_text")))
+             .withColumn("words", normalised_words(F.col("matched_text"))))
     sizes = words.withColumn("pair_count", F.length("words") - F.length(F.replace("words", F.lit(" "))))
-    marked = (sizes.join(F.broadcast(sized), "pair_count")
-              .withColumn("candidates", F.filter("candidates", lambda c: F.exists(
-                  c.markers, lambda marker: F.contains(F.col("words"), marker))))
-              .where(F.size("candidates") > 0)
-              .withColumn("pairs", word_pairs(F.col("words"))))
     match = F.transform("candidates", lambda c: F.struct(
         (-2.0 * F.size(F.array_intersect(c.pairs, "pairs")) / (c.size + F.col("pair_count"))).alias("order"),
         c.licence.alias("licence")))
-    return (marked
+    return (sizes.join(F.broadcast(sized), "pair_count")
+            .withColumn("pairs", word_pairs(F.col("words")))
             .withColumn("best", F.array_min(match))
             .where(-F.col("best.order") >= min_dice)
             .select("doc_id", "part", "position", "best.licence", (-F.col("best.order")).alias("dice"),
