@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import (
-    byte_network, decontamination, licence_scan, line_spread, packing, quality_rules)
+    byte_network, decontamination, licence_scan, line_spread, packing, quality_rules, site_templates, warc)
 from playmetrics.llm.labelled import labelled_sample
 from playmetrics.tables import read_table
 
@@ -62,3 +62,21 @@ def documents_without_spread_lines(spark: SparkSession, data_dir: str) -> DataFr
 def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, block or whole text of a document that is a known licence or licence notice."""
     return licence_scan.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def page_archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages archived and read back: the capture history of every URL.
+
+    The pages carry no capture time, so they count as fetched one a second in order of their ids.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    seconds = F.coalesce(F.col("page_id"), F.lit(0)) + F.unix_timestamp(F.lit("2024-03-01 00:00:00"))
+    return (warc.capture_history(pages.withColumn("captured_at", F.timestamp_seconds(seconds)))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key",
+                    "captured_at", "archive", "offset"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page and its length in characters."""
+    texts = site_templates.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
