@@ -1,0 +1,44 @@
+"""Connected components of a graph given by its edges, as a few rounds of grouped joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmetrics.session import new_work_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is connected with, for edges ``a``, ``b``.
+
+    Each round points every node's neighbours to the smallest node among them, first the larger
+    ones, then the smaller ones. Long chains shorten by a constant factor a round, so the rounds
+    grow with the logarithm of the longest. Every round is written to the shared checkpoint folder.
+    """
+    spark = edges.sparkSession
+    folder = new_work_dir(spark, "components")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Edges run from the larger node to the smaller one.
+    now = keep(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+               .distinct(), "0")
+    before, step = None, 0
+    while True:
+        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before, step = state, step + 1
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                  .where("a != b").distinct())
+        larger = keep(larger, f"{step}-larger")
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = (larger.join(least, "a")
+                   .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                           F.col("least").alias("b")).where("a != b").distinct())
+        now = keep(smaller, str(step))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import (
-    byte_network, decontamination, licence_scan, line_spread, packing, quality_rules, site_templates, warc)
+    byte_network, decontamination, jaccard_join, licence_scan, line_spread, packing, quality_rules,
+    site_templates, warc)
 from playmetrics.llm.labelled import labelled_sample
 from playmetrics.tables import read_table
 
@@ -80,3 +81,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page and its length in characters."""
     texts = site_templates.extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 percent of common four-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4,
+                                              min_percent=85)
