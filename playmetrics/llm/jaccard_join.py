@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
-from playmetrics.llm.text_arrays import Texts, find_words, mix, text_slices, window_hashes
+from playmetrics.llm.text_arrays import (
+    Texts, find_words, mix, order_within, text_slices, window_hashes)
 from playmetrics.session import new_work_dir
 
 # Shingles taken last because they are frequent: at most 8 MB go to each task. Which shingles
@@ -48,7 +49,7 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def in_order(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of each row in ascending order, row by row."""
-    order = np.lexsort((hashes, rows))
+    order = order_within(rows, hashes)
     hashes, rows = hashes[order], rows[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
@@ -111,7 +112,7 @@ def _first_shingles(docs: DataFrame, frequent: np.ndarray, classes: np.ndarray,
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
                     level = np.where(frequent[at] == hashes, classes[at], 0).astype(np.uint64)
-                    order = np.lexsort((hashes | level << np.uint64(58), rows))
+                    order = order_within(rows, hashes | level << np.uint64(58))
                     hashes = hashes[order]
                 counts = np.diff(first)
                 new = np.zeros(len(texts), bool)
@@ -177,35 +178,38 @@ class Block:
 def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of similar sets that connect all similar sets of each block; rows come sorted by block."""
 
-    def search(rows: list[tuple[int, str]]) -> list[tuple[int, int]]:
-        texts = dict(rows)
-        ids = sorted(texts)
-        sets: list[np.ndarray] = []
-        for part in text_slices(pa.array([texts[i] for i in ids], pa.string())):
-            hashes, row = in_order(*shingle_sets(part, size))
-            sets += np.split(hashes, np.searchsorted(row, np.arange(1, len(part))))
-        if len(ids) < 2:
-            return []
+    def search(found: dict[int, np.ndarray]) -> list[tuple[int, int]]:
+        ids = sorted(found)
+        sets = [found[i] for i in ids]
+        if len(ids) == 2:  # a pair needs no index
+            shared = len(np.intersect1d(*sets, assume_unique=True))
+            return [(ids[0], ids[1])] if 100 * shared >= percent * (sum(map(len, sets)) - shared) else []
         block = Block(sets, percent)
         for member in range(len(ids)):
             block.link(member)
         return [(ids[root], ids[k]) for k, root in enumerate(block.group.tolist()) if root != k]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, rows = None, []
+        now, sets = None, {}
+
+        def linked(links: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()),
+                                    "b": pa.array([b for _, b in links], pa.int64())})
+
         for batch in batches:
-            keys = zip(*(batch[c].to_pylist() for c in ("block", "part_a", "part_b", "set_id", "text")))
+            keys = list(zip(*(batch[c].to_pylist() for c in ("block", "part_a", "part_b", "set_id"))))
             links: list[tuple[int, int]] = []
-            for *key, set_id, text in keys:
-                if key != now:
-                    links += search(rows)
-                    now, rows = key, []
-                rows.append((set_id, text))
-            yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()),
-                                   "b": pa.array([b for _, b in links], pa.int64())})
-        links = search(rows)
-        yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()),
-                               "b": pa.array([b for _, b in links], pa.int64())})
+            for texts in text_slices(batch["text"]):
+                hashes, row = in_order(*shingle_sets(texts, size))
+                cuts = np.searchsorted(row, np.arange(len(texts) + 1))
+                for k in range(len(texts)):
+                    *key, set_id = keys[texts.first + k]
+                    if key != now:
+                        links += search(sets) if len(sets) > 1 else []
+                        now, sets = key, {}
+                    sets[set_id] = hashes[cuts[k]:cuts[k + 1]].copy()
+            yield linked(links)
+        yield linked(search(sets) if len(sets) > 1 else [])
 
     return members.mapInArrow(run, "a long, b long")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import (
-    byte_network, decontamination, jaccard_join, licence_scan, line_spread, packing, quality_rules,
+    byte_network, decontamination, jaccard_join, licence_scan, line_spread, packing, quality_rules, repeated_bytes,
     site_templates, warc)
 from playmetrics.llm.labelled import labelled_sample
 from playmetrics.tables import read_table
@@ -87,3 +87,11 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 85 percent of common four-word shingles."""
     return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4,
                                               min_percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps after the passages of earlier documents are removed."""
+    left = repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -161,3 +161,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers ``start .. start + length - 1`` of every range, one after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def order_within(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Positions sorted by row and then by value; much faster than ``np.lexsort`` for few rows."""
+    order = np.argsort(values)
+    rows = rows[order]
+    if len(rows) and rows.max() < 1 << 16:
+        rows = rows.astype(np.uint16)  # 16-bit numbers get a radix sort
+    return order[np.argsort(rows, kind="stable")]
