@@ -91,9 +91,9 @@ def chunk_texts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((grid[:-1], after), axis=1), first
 
 
-def train(texts: pa.Array, labels: np.ndarray, *, epochs: int = 8, batch: int = 32, rate: float = 0.01,
+def train(texts: pa.Array, labels: np.ndarray, *, steps: int = 500, batch: int = 32, rate: float = 0.01,
           seed: int = 7) -> ByteNetwork:
-    """Fit the network by stochastic gradient descent (Adam) on whole texts.
+    """Fit the network by stochastic gradient descent (Adam) on whole texts, in about ``steps`` steps.
 
     Without rows of both labels it gives every text the only label's score, or 1 if there are none.
     """
@@ -104,7 +104,7 @@ def train(texts: pa.Array, labels: np.ndarray, *, epochs: int = 8, batch: int =
     rng = np.random.default_rng(seed)
     state = [[p, np.zeros_like(p), np.zeros_like(p)] for p in (net.taps, net.mean_weights, net.max_weights,
                                                               np.zeros(1, np.float32))]
-    step = 0
+    step, epochs = 0, max(1, steps * batch // len(labels))
     for epoch in range(epochs):
         order = rng.permutation(len(labels))
         for k in range(0, len(order), batch):

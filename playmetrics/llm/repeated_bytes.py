@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.suffix_arrays import common_prefixes, suffix_array
-from playmetrics.llm.text_arrays import Texts, _powers, byte_codes, mix, span_hashes, text_slices
+from playmetrics.llm.text_arrays import SpanHasher, Texts, byte_codes, distinct, mix, text_slices
 from playmetrics.session import new_work_dir
 
 ANCHOR = 20
@@ -36,14 +36,12 @@ def _sliding(x: np.ndarray, size: int, pick) -> np.ndarray:
     return pick(x[:len(x) - (size - width)], x[size - width:]) if size > width else x
 
 
-def find_anchors(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_anchors(texts: Texts, hashed: SpanHasher, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place, hash and text number of all anchors; every ``window`` bytes of a text hold one whole."""
-    n, reach = len(texts.data), window - ANCHOR + 1
-    if n < window:
+    reach = window - ANCHOR + 1
+    if len(texts.data) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    up, down = _powers(n + 1)
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(byte_codes(texts.data) * up[:n])))
-    grams = mix((total[ANCHOR:] - total[:-ANCHOR]) * down[:n - ANCHOR + 1])
+    grams = hashed.every(ANCHOR)
     least = _sliding(grams, reach, np.minimum)
     for end in texts.offsets[1:-1]:  # no stretch runs on into the next text
         least[max(end - window + 1, 0):end] = 0
@@ -53,22 +51,32 @@ def find_anchors(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
-    """``anchor``, ``around`` (hash of its surroundings), ``doc_id`` and ``at``: text check and place."""
+    """All anchors: ``anchor`` and hashes of what lies ``around`` it, ``doc_id``, and ``at``: text check and place.
+
+    Of a stretch's bytes outside its anchor, half or more lie on one side. ``sides`` has a 16-bit hash
+    of that many bytes before and after the anchor; without one in common no stretch can be.
+    """
+    half = (window - ANCHOR + 1) // 2
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(2)):
-                at, grams, row = find_anchors(texts, window)
+                hashed = SpanHasher(byte_codes(texts.data))
+                at, grams, row = find_anchors(texts, hashed, window)
                 start = np.maximum(at - (window - ANCHOR), texts.offsets[row])
                 end = np.minimum(at + window, texts.offsets[row + 1])
-                around = mix(span_hashes(byte_codes(texts.data), start, end) + (at - start).astype(np.uint64))
+                around = mix(hashed(start, end) + (at - start).astype(np.uint64))
+                before = hashed(np.maximum(at - half, start), at) >> np.uint64(48)
+                after = hashed(at + ANCHOR, np.minimum(at + ANCHOR + half, end)) >> np.uint64(48)
                 doc = pa.array(row + texts.first)
                 check = batch.column(1).take(doc).to_numpy().astype(np.int64) << 32
                 yield pa.record_batch({"anchor": (grams >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                                       "around": around.view(np.int64), "doc_id": batch.column(0).take(doc),
+                                       "around": around.view(np.int64),
+                                       "sides": (before << np.uint64(16) | after).astype(np.uint32).view(np.int32),
+                                       "doc_id": batch.column(0).take(doc),
                                        "at": check | at - texts.offsets[row]})
 
-    return docs.mapInArrow(scan, "anchor int, around long, doc_id long, at long")
+    return docs.mapInArrow(scan, "anchor int, around long, sides int, doc_id long, at long")
 
 
 def _compare(anchors: DataFrame) -> DataFrame:
@@ -78,14 +86,18 @@ def _compare(anchors: DataFrame) -> DataFrame:
         batches = list(batches)
         if not batches:
             return
-        anchor, around, doc, at = (np.concatenate([b.column(k).to_numpy() for b in batches]) for k in range(4))
+        anchor, around, sides, doc, at = (np.concatenate([b.column(k).to_numpy() for b in batches])
+                                          for k in range(5))
         order = np.argsort(around)
-        anchor, around, doc, at = anchor[order], around[order], doc[order], at[order]
+        anchor, around, sides, doc, at = (x[order] for x in (anchor, around, sides, doc, at))
         first = np.flatnonzero(np.concatenate(([True], around[1:] != around[:-1])))
         sizes = np.diff(np.append(first, len(around)))
         earliest = np.repeat(np.minimum.reduceat(doc, first), sizes)
-        _, number, kinds = np.unique(anchor[first], return_inverse=True, return_counts=True)
-        several = np.repeat(kinds[number] > 1, sizes)
+        several = np.zeros(len(first), bool)
+        for side in (sides[first] >> 16 & 0xFFFF, sides[first] & 0xFFFF):
+            _, number = distinct(anchor[first].astype(np.int64) << 16 | side)
+            several |= np.bincount(number)[number] > 1
+        several = np.repeat(several, sizes)
         repeated, unsure = doc > earliest, several & (doc == earliest)
         keep = np.flatnonzero(repeated | unsure)
         for k in range(0, len(keep), 50_000):

@@ -98,12 +98,25 @@ class Words:
     first: np.ndarray  # of each text, the number of its first word; one more entry at the end
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+class SpanHasher:
     """Hashes of ``codes[start:end]`` for many ranges at once, equal for equal content."""
-    up, down = _powers(len(codes) + 1)
-    total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * up[:len(codes)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+    def __init__(self, codes: np.ndarray):
+        up, self._down = _powers(len(codes) + 1)
+        self._total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * up[:len(codes)], out=self._total[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._total[ends] - self._total[starts]) * self._down[starts]
+                   + (ends - starts).astype(np.uint64))
+
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of all ranges of ``size`` codes."""
+        return mix((self._total[size:] - self._total[:-size]) * self._down[:len(self._total) - size])
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return SpanHasher(codes)(starts, ends)
 
 
 def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
