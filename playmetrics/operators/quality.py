@@ -107,6 +107,15 @@ CHART_METRICS = ["total_listens", "unique_users", "total_listening_time",
                  "avg_listening_time_per_user"]
 
 
+def is_whole_text(text: Column) -> Column:
+    """Whether a decimal number's text stands for a whole number, told from its digits and exponent."""
+    part = lambda k: F.regexp_extract(text, r"^[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?$", k)
+    digits = F.concat(part(1), part(2))
+    significant = F.regexp_replace(digits, "0+$", "")
+    places = F.length(part(2)) - F.coalesce(part(3).try_cast("int"), F.lit(0))
+    return (significant == "") | (places <= F.length(digits) - F.length(significant))
+
+
 def parse_chart_metrics(exports: DataFrame) -> DataFrame:
     """Typed metrics, the first failing column (``reason``) and ``accepted``.
 
@@ -117,10 +126,8 @@ def parse_chart_metrics(exports: DataFrame) -> DataFrame:
     t = {c: F.trim(F.col(c)) for c in CHART_METRICS}
     listens = F.when(is_integer_text(t["total_listens"]), t["total_listens"].try_cast("bigint"))
     users = F.when(is_integer_text(t["unique_users"]), t["unique_users"].try_cast("bigint"))
-    total_dec = F.when(is_decimal_text(t["total_listening_time"]),
-                       t["total_listening_time"].try_cast("decimal(38,8)"))
-    whole = total_dec == F.floor(total_dec)
-    total = F.when(whole, total_dec.cast("decimal(38,0)"))
+    total = F.when(is_decimal_text(t["total_listening_time"]) & is_whole_text(t["total_listening_time"]),
+                   t["total_listening_time"].try_cast("decimal(38,0)"))
     mean = F.when(is_decimal_text(t["avg_listening_time_per_user"]),
                   t["avg_listening_time_per_user"].try_cast("decimal(38,8)"))
     typed = exports.withColumns({

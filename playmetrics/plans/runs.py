@@ -27,6 +27,7 @@ from playmetrics.schemas import (REQUIRED_COLUMNS, SONG_CHART, SONG_KPI_KEY, SON
 from playmetrics.sinks import stores
 from playmetrics.sinks.archive import archive_files
 from playmetrics.sinks.csv_sink import write_csv_overwrite
+from playmetrics.session import checkpoint_dir
 from playmetrics.sinks.merge import latest_per_key
 from playmetrics.sources.csv_files import list_files, read_csv, read_headers, union_files_by_name
 
@@ -47,7 +48,9 @@ def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_
                    landing: str = "landing/streams", archive: str = "archive/streams") -> DataFrame | None:
     """Run the daily chart job; returns the chart as written, or None when not ready."""
     root = upload_root.rstrip("/")
-    files = _play_files(spark, root, landing)
+    # The listing is fixed here: files uploaded during the run are neither read nor archived.
+    checkpoint_dir(spark)
+    files = _play_files(spark, root, landing).checkpoint(eager=True)
     songs = read_csv(spark, songs_dir, SONGS, multiLine="true")
     users = read_csv(spark, users_dir, USERS)
     verdict = input_readiness(files, songs, users).where(F.col("dataset") == "all").first()
@@ -61,7 +64,7 @@ def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_
     parsed = parse_chart_metrics(exported)
     rejected = parsed.where(~F.col("accepted")).drop(*[f"_{c}" for c in CHART_METRICS])
     rejected.withColumn("run_chart_dir", F.lit(chart_dir)).write.mode("append").parquet(rejected_path)
-    skipped = spark.read.parquet(rejected_path).where(F.col("run_chart_dir") == chart_dir).count()
+    skipped = rejected.count()
     if skipped:
         LOG.warning("skipped %d chart rows with unconvertible metrics; kept in %s", skipped, rejected_path)
     updates = latest_per_key(
