@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop the documents that the byte network, trained on the labelled ones, takes for bad."""
     labels = read_table(spark, data_dir, "labels")
     net = byte_network.train(*labelled_sample(docs, labels))
-    return byte_network.score_documents(docs, net).where("score >= 0.5").drop("score")
+    return byte_network.score_documents(docs, net, into="_good").where("_good >= 0.5").drop("_good")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -142,18 +142,18 @@ def _gradients(net: ByteNetwork, texts: Texts, labels: np.ndarray) -> list[np.nd
     return [taps, mean.T @ error, top.T @ error, error.sum(keepdims=True)]
 
 
-def score_documents(docs: DataFrame, net: ByteNetwork) -> DataFrame:
-    """The documents with ``score``, the probability from 0 to 1 that a document is good.
+def score_documents(docs: DataFrame, net: ByteNetwork, into: str = "score") -> DataFrame:
+    """The documents with the column ``into``, the probability from 0 to 1 that a document is good.
 
     Keeps every row and column, repeated rows and nulls included; a null text is scored as an
-    empty one. A column of the input named ``score`` is replaced.
+    empty one. A column of the input with that name is replaced.
     """
-    kept = docs.drop("score")
+    kept = docs.drop(into)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [net.scores(texts) for texts in text_slices(batch.column("text"))]
-            yield batch.append_column("score", pa.array(np.concatenate([np.zeros(0), *scores])))
+            yield batch.append_column(into, pa.array(np.concatenate([np.zeros(0), *scores])))
 
     schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(score, f"{schema}, score double")
+    return kept.mapInArrow(score, f"{schema}, `{into}` double")

@@ -15,7 +15,7 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch_dir):
     rows = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
         rows = stage(spark, rows, scratch_dir)
-        assert rows.columns[:5] == docs.columns[:5]
+        assert rows.columns == docs.columns
     left = {r.doc_id for r in rows.select("doc_id").collect()}
     assert left == {*range(30), 32}
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == left
