@@ -27,7 +27,7 @@ from playmetrics.session import new_work_dir
 # Shingles taken last because they are frequent: at most 8 MB go to each task. Which shingles
 # these are only decides how many sets meet, never which links are found.
 MAX_FREQUENT = 1_000_000
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
 # Larger blocks are compared part by part, each pair of parts in a task of its own.
 MAX_BLOCK = 2000
 HASH_BITS = np.uint64(6)  # left free for the frequency class
