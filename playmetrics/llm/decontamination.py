@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.text_arrays import Texts, Words, distinct, find_words, mix, text_slices
+from playmetrics.llm.text_arrays import Texts, Words, find_words, mix, text_slices
 
 # 1: the word counts, 0: it may differ. Any window of 13 words with two changed words holds one of
 # these whole or with the changes at its zeros.
