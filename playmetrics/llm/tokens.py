@@ -14,8 +14,8 @@ import numpy as np
 
 from playmetrics.llm.text_arrays import Texts, distinct, find_words, ranges, worker_state
 
-# Words kept in a worker's memory before it starts anew: about 150 MB.
-MAX_WORDS = 350_000
+# Words kept in a worker's memory before it starts anew: about 60 MB.
+MAX_WORDS = 150_000
 # Marks that often end a word; the tokenizer separates them from letters.
 END_MARKS = ".,;:!?*$%&#|)"
 
