@@ -2,7 +2,8 @@
 
 1. Every text becomes a set of hashed shingles; equal sets are one from here on.
 2. Similar sets share one of their first shingles in any common order. Taking frequent
-   shingles last keeps the sets that share one few. Sets that do are put in a common block.
+   shingles last keeps the sets that share one few. Sets that do are put in a common block,
+   unless no other set there is of a similar size.
 3. A block keeps an inverted index of its sets. Each set searches it for others with the
    required overlap (T-occurrence, DivideSkip): the shortest lists are merged by a heap, the
    long ones only probed by binary search for what the short ones gave.
@@ -12,11 +13,12 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
@@ -129,6 +131,20 @@ def _first_shingles(docs: DataFrame, frequent: np.ndarray, classes: np.ndarray,
     return docs.mapInArrow(select, "shingle long, set_id long")
 
 
+def _size_class(n_shingles: Column, percent: int) -> Column:
+    """Similar sets are at most ``100 / percent`` times as large, so their classes differ by one at most."""
+    # A little wider than that ratio, so that rounding never sets a pair further apart.
+    return F.floor(F.log(n_shingles) / (math.log(100 / percent) + 1e-6)).cast("int")
+
+
+def _with_partner(blocks: DataFrame) -> DataFrame:
+    """The sets of each block that have another one there of a size that allows similarity."""
+    near = F.array(*[F.col("size_class") + k for k in (-1, 0, 1)])
+    matched = (blocks.select("block", F.explode(near).alias("size_class"))
+               .groupBy("block", "size_class").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return blocks.join(matched, ["block", "size_class"], "left_semi")
+
+
 class Block:
     """An inverted index over some sets and the groups its searches have joined so far."""
 
@@ -233,24 +249,29 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percen
     classes = np.minimum(np.log2(np.maximum(often["times"].to_numpy(), 1)) * 2 + 1, 31).astype(np.uint8)
 
     sets = described.where("set_id is not null and n_shingles > 0")
-    one = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
+    one = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"),
+                                     F.min("n_shingles").alias("n_shingles"))
     path = new_work_dir(spark, "first-shingles")
     _first_shingles(texts, frequent, classes, shingle_words, min_percent).write.parquet(path)
     first = spark.read.parquet(path)
     shared = (first.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("other"))
               .where("block != other").drop("other"))
     path = new_work_dir(spark, "blocks")
-    first.join(shared, "shingle").select("block", "set_id").distinct().write.parquet(path)
+    (first.join(shared, "shingle").select("block", "set_id").distinct().join(one, "set_id")
+     .withColumn("size_class", _size_class(F.col("n_shingles"), min_percent)).write.parquet(path))
+    every = spark.read.parquet(path)
+    path = new_work_dir(spark, "matched-blocks")
+    _with_partner(every).write.parquet(path)
     blocks = spark.read.parquet(path)
     parts = (blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
              .select("block", F.ceil(F.col("n") / MAX_BLOCK).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(
         F.least(k, own).alias("part_a"), F.greatest(k, own).alias("part_b")))
-    members = (blocks.join(parts, "block").select("block", "set_id", F.explode(pairs).alias("pair"))
-               .select("block", "pair.*", "set_id").join(one, "set_id")
-               .select("block", "part_a", "part_b", "set_id", F.col("one.doc_id").alias("one_id"),
-                       F.col("one.text_key").alias("one_key")))
+    members = (blocks.join(parts, "block")
+               .select("block", "set_id", F.explode(pairs).alias("pair"), F.col("one.doc_id").alias("one_id"),
+                       F.col("one.text_key").alias("one_key"))
+               .select("block", "pair.*", "set_id", "one_id", "one_key"))
     loaded = (members.join(texts, (members.one_key == texts.text_key) & members.one_id.eqNullSafe(texts.doc_id))
               .select("block", "part_a", "part_b", "set_id", "text")
               .repartition("block", "part_a", "part_b").sortWithinPartitions("block", "part_a", "part_b"))

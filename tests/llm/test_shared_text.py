@@ -24,7 +24,8 @@ def _odd_texts() -> list:
         texts.append(" ".join(copy))
     passage = " ".join(words(3, 40))
     texts += [f"{' '.join(words(100 + k, 80))} {passage}\n{' '.join(words(200 + k, k))}" for k in range(40)]
-    return texts
+    # 17 of 20 shingles of four words: just similar at 85 percent.
+    return texts + [" ".join(words(7, n)) for n in (20, 23)]
 
 
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (4, 85), (1, 50)])
