@@ -155,10 +155,11 @@ def heavy_hitter_tracks(streams: DataFrame, min_share: float = 0.01) -> DataFram
     """
     counts = timed_play_counts(streams, "track_id")
     totals = counts.groupBy("listen_date").agg(F.sum("n").alias("day_total"))
-    shares = (counts.where(F.col("track_id").isNotNull())
-              .join(totals, "listen_date", "inner")
-              .select("listen_date", "track_id", F.col("n").alias("plays"),
-                      (F.col("n") / F.col("day_total")).alias("share")))
+    # Plays without a track count in the total but have no share. Leaving them out before the
+    # join would make the two sides differ, and the plays would be read twice.
+    share = F.when(F.col("track_id").isNotNull(), F.col("n") / F.col("day_total"))
+    shares = (counts.join(totals, "listen_date", "inner")
+              .select("listen_date", "track_id", F.col("n").alias("plays"), share.alias("share")))
     return shares.where(F.col("share") >= min_share)
 
 

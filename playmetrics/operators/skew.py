@@ -5,6 +5,7 @@ a plain shuffle join sends all its rows to one task. ``salted_join`` finds
 the hot keys with one aggregate over the join key, and spreads each hot
 key's rows over ``salts`` partitions by a hash of the row, while the other
 side's rows for that key are copied once per salt. Other keys join as usual.
+Null keys, which outer joins keep, are spread in the same way.
 
 A key is hot when it holds at least ``hot_share`` of the rows, so at most
 ``1 / hot_share`` keys can be hot: the list sent back to the driver and
@@ -38,11 +39,12 @@ def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner"
     """
     if hot is None:
         hot = hot_keys(large, key, hot_share)
-    if not hot:
+    if not hot and how == "inner":
         return large.join(small, key, how)
     is_hot = F.col(key).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    salted_large = large.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0))
+    # Rows without a key match nothing, but an outer join keeps them: they are spread as well.
+    salted_large = large.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, F.lit(salts))).otherwise(0))
     zero = F.lit(0).cast("long")
     copies = F.when(is_hot, F.sequence(zero, F.lit(salts - 1).cast("long"))).otherwise(F.array(zero))
     salted_small = small.withColumn("_salt", F.explode(copies))

@@ -52,7 +52,7 @@ def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_
     checkpoint_dir(spark)
     files = _play_files(spark, root, landing).checkpoint(eager=True)
     songs = read_csv(spark, songs_dir, SONGS, multiLine="true")
-    users = read_csv(spark, users_dir, USERS)
+    users = read_csv(spark, users_dir, USERS, multiLine="true")
     verdict = input_readiness(files, songs, users).where(F.col("dataset") == "all").first()
     if not verdict["ready"]:
         return None
@@ -60,7 +60,7 @@ def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_
     write_csv_overwrite(song_chart(_plays(spark, root, files), songs), chart_dir)
 
     # Load what was exported: text metrics that fail to convert are skipped.
-    exported = read_csv(spark, chart_dir, TEXT_CHART)
+    exported = read_csv(spark, chart_dir, TEXT_CHART, multiLine="true")
     parsed = parse_chart_metrics(exported)
     rejected = parsed.where(~F.col("accepted")).drop(*[f"_{c}" for c in CHART_METRICS])
     rejected.withColumn("run_chart_dir", F.lit(chart_dir)).write.mode("append").parquet(rejected_path)
@@ -75,7 +75,7 @@ def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_
                              "report_date", SONG_KPI_STORE)
 
     archive_files(files, f"{root}/{landing}", f"{root}/{archive}").agg(F.count(F.lit(1))).collect()
-    return read_csv(spark, chart_dir, SONG_CHART)
+    return read_csv(spark, chart_dir, SONG_CHART, multiLine="true")
 
 
 def dataset_columns_report(spark: SparkSession, songs_dir: str, users_dir: str,
@@ -120,6 +120,7 @@ def validated_kpi_run(spark: SparkSession, upload_root: str, songs_dir: str, use
     files are archived only after both upserts have been published.
     """
     root = upload_root.rstrip("/")
+    checkpoint_dir(spark)
     files = _play_files(spark, root, landing).checkpoint(eager=True)
     report = dataset_columns_report(spark, songs_dir, users_dir, files).checkpoint(eager=True)
     passed = report.agg(F.bool_and("ok").alias("passed")).first()["passed"]
@@ -127,7 +128,7 @@ def validated_kpi_run(spark: SparkSession, upload_root: str, songs_dir: str, use
         # A malformed play time fails the run rather than vanish from the KPIs.
         plays = _plays(spark, root, files, time_errors="raise")
         songs = read_csv(spark, songs_dir, SONGS, multiLine="true")
-        users = read_csv(spark, users_dir, USERS)
+        users = read_csv(spark, users_dir, USERS, multiLine="true")
         kpi_jobs.upsert_genre_kpis(spark, plays, songs, genre_store)
         kpi_jobs.upsert_hourly_kpis(spark, plays, songs, users, hourly_store)
         archive_files(files, f"{root}/{landing}", f"{root}/{archive}").agg(F.count(F.lit(1))).collect()
