@@ -1,11 +1,13 @@
 """CSV files keep their values, whatever the header's length and the text's odd characters."""
 
+import os
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.operators.skew import salted_join
 from playmetrics.sinks.csv_sink import write_csv_overwrite
-from playmetrics.sources.csv_files import read_csv, scan_upload_folder
+from playmetrics.sources.csv_files import list_files, read_csv, read_headers, scan_upload_folder
 
 
 def test_written_text_reads_back_as_it_was(spark, scratch_dir):
@@ -32,3 +34,16 @@ def test_rows_without_a_key_are_spread(spark):
     joined = salted_join(large, small.hint("merge"), "k", "left")
     parts = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert sum(r["count"] for r in parts) == 20_000 and max(r["count"] for r in parts) < 20_000
+
+
+def test_a_dated_tree_is_listed_and_read_by_many_tasks(spark, scratch_dir):
+    names = [f"2024/{month:02d}/{day:02d}/plays.csv" for month in (1, 2, 3) for day in range(1, 9)] + ["top.csv"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{name}"), exist_ok=True)
+        with open(f"{scratch_dir}/{name}", "w") as f:
+            f.write("user_id,track_id,listen_time\n")
+    files = list_files(spark, scratch_dir)
+    assert sorted(r.path.split(scratch_dir + "/")[1] for r in files.collect()) == sorted(names)
+    assert [r.path.split("/")[-3:-1] for r in list_files(spark, scratch_dir, "2024/02/03/*.csv").collect()] == [["02", "03"]]
+    for work in (files, read_headers(files)):
+        assert work.select(F.spark_partition_id()).distinct().count() > 1
