@@ -1,9 +1,10 @@
 """Licence scan: which parts of a text are, nearly word for word, a known licence or notice.
 
 Texts are normalised to lower-case words and compared by the Dice coefficient of their
-word pairs: twice the distinct pairs in both, divided by the number of pairs of both. Two texts can only reach a coefficient if their sizes are close
-enough, so the templates to compare with are looked up by size. Only parts with a key word
-such as "licens" are normalised and compared at all.
+distinct word pairs: twice the pairs in both, divided by the sum of the pairs of each. Two texts
+can only reach a coefficient if their sizes are close enough, so the templates to compare with
+are looked up by size. Only parts with a key word such as "licens" are normalised and compared
+at all.
 """
 
 from __future__ import annotations
@@ -54,9 +55,9 @@ def scan_licences(docs: DataFrame, *, min_dice: float = 0.85,
     reach = min_dice / (2 - min_dice)
     for name, text in templates if templates is not None else all_templates():
         words = re.sub(r"[\W_]+", " ", text.lower()).split()
-        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
         for near in range(max(math.ceil(len(pairs) * reach), 1), math.floor(len(pairs) / reach) + 1):
-            by_size.setdefault(near, []).append((len(pairs), name, sorted(set(pairs))))
+            by_size.setdefault(near, []).append((len(pairs), name, pairs))
     schema = ("pair_count int, candidates array<struct<size: int, licence: string, pairs: array<string>>>")
     sized = docs.sparkSession.createDataFrame(list(by_size.items()), schema)
 
@@ -72,12 +73,11 @@ def scan_licences(docs: DataFrame, *, min_dice: float = 0.85,
         for kind, pieces, wanted in kinds])
     words = (parts.where(names_a_licence(F.col("matched_text")))
              .withColumn("words", normalised_words(F.col("matched_text"))))
-    sizes = words.withColumn("pair_count", F.length("words") - F.length(F.replace("words", F.lit(" "))))
+    sizes = words.withColumn("pairs", word_pairs(F.col("words"))).withColumn("pair_count", F.size("pairs"))
     match = F.transform("candidates", lambda c: F.struct(
         (-2.0 * F.size(F.array_intersect(c.pairs, "pairs")) / (c.size + F.col("pair_count"))).alias("order"),
         c.licence.alias("licence")))
     return (sizes.join(F.broadcast(sized), "pair_count")
-            .withColumn("pairs", word_pairs(F.col("words")))
             .withColumn("best", F.array_min(match))
             .where(-F.col("best.order") >= min_dice)
             .select("doc_id", "part", "position", "best.licence", (-F.col("best.order")).alias("dice"),

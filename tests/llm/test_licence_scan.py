@@ -17,3 +17,18 @@ def test_notices_and_whole_licences_are_found(spark):
         (0, "line", 1, "MIT"), (1, "block", 1, "ISC"), (2, "line", 0, "MIT")]
     assert all(0.85 <= r.dice <= 1 for r in rows)
     assert scan_licences(documents(spark, [])).count() == 0
+
+
+def test_long_templates_are_found_with_changed_words(spark):
+    """A changed word takes two pairs at most, so that enough are left of 27 pairs or more after two changes."""
+    texts, want = [], []
+    for name, text in all_templates():
+        parts = text.split()
+        if len({*zip(parts, parts[1:])}) < 27:
+            continue
+        for places in [(), (9,), (5, 15), (len(parts) // 2, len(parts) - 4)]:
+            want.append((len(texts), name))
+            texts.append(" ".join("changed" if k in places else word for k, word in enumerate(parts)))
+    rows = scan_licences(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.licence) for r in rows) == want
+    assert all(r.dice == 1 for r in rows if r.doc_id % 4 == 0)
