@@ -1,16 +1,17 @@
-"""Licence scan: which parts of a text are, nearly word for word, a known licence or notice.
+"""Licence scan: which passages of a text are, nearly word for word, a known licence or notice.
 
-Texts are normalised to lower-case words and compared by the Dice coefficient of their
-distinct word pairs: twice the pairs in both, divided by the sum of the pairs of each. Two texts
-can only reach a coefficient if their sizes are close enough, so the templates to compare with
-are looked up by size. Only parts with a key word such as "licens" are normalised and compared
-at all.
+A passage is any run of words, within a line or over many. Passages and templates are compared
+by the Dice coefficient of their distinct word pairs: twice the pairs in both, divided by the sum
+of the pairs of each. A passage begins and ends with a pair of the template, and it needs a
+certain number of them, so only runs between such pairs are compared. Only texts with a key
+word such as "licens" are searched at all.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,21 +19,13 @@ from pyspark.sql import functions as F
 
 from playmetrics.llm.licence_templates import all_templates
 
-# A part without any of these is no licence. "cc0" stands for a dedication that names no licence.
-KEY_WORDS = ("licens", "copyright", "software", "cc0")
+# A passage without any of these is no licence. "cc0", "cc by" and "cc-by" stand for notices that
+# name a licence only by its short name.
+KEY_WORDS = ("licens", "licenc", "copyright", "software", "cc0", "cc by", "cc-by")
 
-
-def normalised_words(text: Column) -> Column:
-    """Lower-case words of letters and digits, separated by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-
-
-def word_pairs(words: Column) -> Column:
-    """Distinct pairs of neighbouring words of a normalised text; a single word gives none."""
-    parts = F.split(words, " ")
-    others = F.greatest(F.size(parts) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(parts, F.lit(1), others), F.slice(parts, F.lit(2), others),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+BLANK_LINE = r"\n[ \t\r]*\n\s*"
+TEMPLATES_SCHEMA = ("templates array<struct<licence: string, size: int, least: int, longest: int, "
+                    "pairs: array<string>>>, known array<string>")
 
 
 def names_a_licence(text: Column) -> Column:
@@ -41,44 +34,104 @@ def names_a_licence(text: Column) -> Column:
         Column.__or__, [F.contains(low, F.lit(word)) for word in KEY_WORDS]))
 
 
-def scan_licences(docs: DataFrame, *, min_dice: float = 0.85,
-                  templates: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Every part of a document that matches a licence template.
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    The parts compared are single lines, blocks of lines between blank lines, and the whole
-    text. Returns ``doc_id``, ``part`` (``line``, ``block`` or ``text``), ``position`` (number of
-    the line or block from 0), ``licence``, ``dice`` and ``matched_text``; of several templates
-    the best counts, the first by name among equals. Repeated rows give repeated results; null
-    and empty texts match nothing; other columns are ignored.
-    """
-    by_size: dict[int, list] = {}
-    reach = min_dice / (2 - min_dice)
-    for name, text in templates if templates is not None else all_templates():
+
+def _pieces(text: Column) -> Column:
+    """The text cut before every word: each piece is a word and what stands between it and the next."""
+    return F.split(F.regexp_replace(text, r"^[^\p{L}\p{N}]+", ""), r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])")
+
+
+def _word_pairs(text: Column) -> Column:
+    """Pairs of neighbouring words in lower case, in text order."""
+    words = F.split(F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), " ")
+    return _bind(words, lambda w: F.zip_with(
+        F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _passages(pairs: Column, template: Column, min_dice: float) -> Column:
+    """For each pair that a passage like the template can begin with, the best such passage."""
+
+    def compared(first: Column, last: Column) -> Column:
+        own = F.array_distinct(F.slice(pairs, first + 1, last - first + 1))
+        return _bind(own, lambda own: _bind(F.size(F.array_intersect(own, template.pairs)), lambda both: F.struct(
+            (2 * both - F.size(own)).alias("gain"), (2.0 * both / (F.size(own) + template.size)).alias("dice"),
+            (-first).alias("before"), template.licence.alias("licence"), last.alias("last"))))
+
+    def best_from(shared: Column, first: Column, number: Column) -> Column:
+        ends = F.filter(F.slice(shared, number + template.least, template.longest),
+                        lambda last: last - first < template.longest)
+        return F.array_max(F.filter(F.transform(ends, lambda last: compared(first, last)),
+                                    lambda found: found.dice >= min_dice))
+
+    places = F.filter(F.transform(pairs, lambda pair, k: F.when(F.array_contains(template.pairs, pair), k)),
+                      lambda k: k.isNotNull())
+    return _bind(places, lambda shared: F.filter(
+        F.transform(shared, lambda first, number: best_from(shared, first, number)), lambda found: found.isNotNull()))
+
+
+def _without_overlaps(found: Column) -> Column:
+    """Of passages that share words, the one with the most pairs in common with its template."""
+    return _bind(F.reverse(F.array_sort(found)), lambda ordered: F.aggregate(
+        ordered, F.slice(ordered, 1, 0), lambda kept, new: F.when(
+            F.exists(kept, lambda old: (-new.before <= old.last + 1) & (-old.before <= new.last + 1)), kept)
+        .otherwise(F.concat(kept, F.array(new)))))
+
+
+def _templates(templates: list[tuple[str, str]], min_dice: float) -> tuple[list, list]:
+    rows = []
+    for name, text in templates:
         words = re.sub(r"[\W_]+", " ", text.lower()).split()
         pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-        for near in range(max(math.ceil(len(pairs) * reach), 1), math.floor(len(pairs) / reach) + 1):
-            by_size.setdefault(near, []).append((len(pairs), name, pairs))
-    schema = ("pair_count int, candidates array<struct<size: int, licence: string, pairs: array<string>>>")
-    sized = docs.sparkSession.createDataFrame(list(by_size.items()), schema)
+        least = max(math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9), 1)
+        rows.append((name, len(pairs), least, math.ceil(2 * len(words) / min_dice), pairs))
+    return rows, sorted({pair for row in rows for pair in row[-1]})
+
 
+def scan_licences(docs: DataFrame, *, min_dice: float = 0.85,
+                  templates: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Every passage of a document that matches a licence template.
+
+    Returns ``doc_id``, ``part``, ``position``, ``licence``, ``dice`` and ``matched_text``. A
+    passage that fills a ``line``, a ``block`` between blank lines or the whole ``text`` is called
+    so, with the number of the line or block from 0; any other is a ``passage``, with the number of
+    its first word. Of overlapping passages the one with the most in common with its template
+    counts. A passage may have repeated words between those of the template, up to over twice the
+    template's length. Repeated rows give repeated results; null and empty texts match nothing;
+    other columns are ignored.
+    """
+    known = docs.sparkSession.createDataFrame(
+        [_templates(all_templates() if templates is None else templates, min_dice)], TEMPLATES_SCHEMA)
     text = F.col("text")
-    docs = docs.where(names_a_licence(text))
-    blocks = F.split(text, r"\n[ \t\r]*\n\s*")
-    kinds = [("line", F.split(text, "\n"), F.lit(True)),
-             ("block", blocks, F.size(blocks) > 1),
-             ("text", F.array(text), F.instr(text, "\n") > 0)]
-    parts = reduce(DataFrame.unionByName, [
-        docs.where(wanted).select(F.col("doc_id").cast("long"), F.lit(kind).alias("part"),
-                                  F.posexplode(pieces).alias("position", "matched_text"))
-        for kind, pieces, wanted in kinds])
-    words = (parts.where(names_a_licence(F.col("matched_text")))
-             .withColumn("words", normalised_words(F.col("matched_text"))))
-    sizes = words.withColumn("pairs", word_pairs(F.col("words"))).withColumn("pair_count", F.size("pairs"))
-    match = F.transform("candidates", lambda c: F.struct(
-        (-2.0 * F.size(F.array_intersect(c.pairs, "pairs")) / (c.size + F.col("pair_count"))).alias("order"),
-        c.licence.alias("licence")))
-    return (sizes.join(F.broadcast(sized), "pair_count")
-            .withColumn("best", F.array_min(match))
-            .where(-F.col("best.order") >= min_dice)
-            .select("doc_id", "part", "position", "best.licence", (-F.col("best.order")).alias("dice"),
-                    "matched_text"))
+    candidates = F.array_intersect("pairs", "known")
+    found = _bind(F.struct(F.col("pairs").alias("pairs"), candidates.alias("shared")), lambda doc: F.flatten(
+        F.transform(F.filter("templates", lambda t: F.size(F.array_intersect(doc.shared, t.pairs)) >= t.least),
+                    lambda t: _passages(doc.pairs, t, min_dice))))
+    pieces = F.col("pieces")
+    passages = (docs.where(names_a_licence(text))
+                .select(F.col("doc_id").cast("long"), "text", _word_pairs(text).alias("pairs"))
+                .crossJoin(F.broadcast(known))
+                .select("doc_id", "text", F.explode(_without_overlaps(found)).alias("found"))
+                .select("doc_id", "found", _pieces(text).alias("pieces"), (-F.col("found.before")).alias("first"),
+                        F.regexp_extract(text, r"^[^\p{L}\p{N}]*", 0).alias("lead")))
+    n_words = F.col("found.last") - F.col("first") + 2
+    cut = passages.select(
+        "doc_id", "found", "first", F.concat("lead", F.array_join(F.slice(pieces, 1, F.col("first")), "")).alias("before"),
+        F.array_join(F.slice(pieces, F.col("first") + 1, n_words), "").alias("words"),
+        (F.col("first") + n_words == F.size(pieces)).alias("at_end"))
+    before, words, at_end = F.col("before"), F.col("words"), F.col("at_end")
+    matched = F.regexp_replace(words, r"\s[^\p{L}\p{N}]*$", "")
+    own_lines = before.rlike(r"(^|\n)[^\p{L}\p{N}\n]*$") & (at_end | words.rlike(r"\n[^\p{L}\p{N}]*$"))
+    own_blocks = (before.rlike(rf"(^|{BLANK_LINE})[^\p{{L}}\p{{N}}\n]*$")
+                  & (at_end | words.rlike(rf"{BLANK_LINE}[^\p{{L}}\p{{N}}]*$")) & ~matched.rlike(BLANK_LINE))
+    part = (F.when(own_lines & ~F.contains(matched, F.lit("\n")), "line")
+            .when(at_end & ~before.rlike(r"[\p{L}\p{N}]"), "text")
+            .when(own_blocks, "block").otherwise("passage"))
+    return (cut.withColumn("matched_text", matched).where(names_a_licence(F.col("matched_text")))
+            .select("doc_id", part.alias("part"),
+                    F.when(part == "line", F.size(F.split(before, "\n")) - 1)
+                    .when(part == "block", F.size(F.split(before, BLANK_LINE)) - 1)
+                    .when(part == "text", 0).otherwise(F.col("first")).alias("position"),
+                    "found.licence", "found.dice", "matched_text"))

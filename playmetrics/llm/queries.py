@@ -61,7 +61,7 @@ def documents_without_spread_lines(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line, block or whole text of a document that is a known licence or licence notice."""
+    """Every passage of a document that is a known licence or licence notice."""
     return licence_scan.scan_licences(read_table(spark, data_dir, "documents"))
 
 

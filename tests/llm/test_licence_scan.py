@@ -1,3 +1,5 @@
+import re
+
 from playmetrics.llm.licence_scan import KEY_WORDS, scan_licences
 from playmetrics.llm.licence_templates import FULL_TEXTS, all_templates
 from tests.llm.helpers import documents, words
@@ -32,3 +34,21 @@ def test_long_templates_are_found_with_changed_words(spark):
     rows = scan_licences(documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.licence) for r in rows) == want
     assert all(r.dice == 1 for r in rows if r.doc_id % 4 == 0)
+
+
+def test_notices_within_lines_and_over_blocks_are_found(spark):
+    body = " ".join(words(7, 60))
+    mit = FULL_TEXTS["MIT"].strip().replace("conditions:\n", "conditions:\n\n").replace(
+        "the Software.\nTHE", "the Software.\n\nTHE")
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public Licence, v. 2.0."
+    apache = FULL_TEXTS["Apache-2.0"].strip()
+    texts = [f"{body}\n\n{mit}\n\n{body}", "Copyright 2024 Foo Inc. Released under the MIT License.",
+             f"{body} and is released under the MIT License (see below), {body}", mpl,
+             f"{body}\n\n{apache} {body}\n{mpl} {body}", mit]
+    assert mit.count("\n\n") == 2
+    rows = scan_licences(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.part, r.position, r.licence) for r in rows) == [
+        (0, "passage", 60, "MIT"), (1, "passage", 4, "MIT"), (2, "passage", 62, "MIT"), (3, "line", 0, "MPL-2.0"),
+        (4, "passage", 60, "Apache-2.0"), (4, "passage", 120 + len(re.findall(r"[^\W_]+", apache)), "MPL-2.0"),
+        (5, "text", 0, "MIT")]
+    assert {r.matched_text for r in rows if r.doc_id in (0, 5)} == {mit}
