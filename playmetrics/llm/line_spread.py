@@ -46,22 +46,45 @@ def spread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     return sure.select("line_key").unionByName(exact.select("line_key"))
 
 
+def _lines_to_remove(docs: DataFrame, min_sites: int, max_share: float) -> DataFrame:
+    """``removed``, the line keys to cut, for the ``text_key`` and ``text_check`` of each text that has any."""
+    filled = F.filter(_lines(F.col("text")), lambda line: F.trim(line) != "")
+    lines = (docs.select(*_text_key(F.col("text")), F.length("text").alias("n_chars"), F.size(filled).alias("n_lines"),
+                         F.posexplode(filled).alias("place", "line"))
+             .select("text_key", "text_check", "n_chars", "n_lines", _line_key(F.col("line")).alias("line_key"),
+                     F.struct("place", (F.length("line") + 1).alias("size")).alias("at")))
+    texts = (lines.join(spread_lines(docs, min_sites), "line_key", "left_semi")
+             .groupBy("text_key", "text_check")
+             .agg(F.first("n_chars").alias("n_chars"), F.first("n_lines").alias("n_lines"),
+                  F.collect_set("at").alias("at"), F.collect_set("line_key").alias("removed")))
+    places = F.col("at.place")
+    common = F.aggregate("at", F.lit(0), lambda total, line: total + line.size)
+    in_a_row = F.size(F.array_intersect(places, F.transform(places, lambda place: place + 1))) > 0
+    copied = (common > max_share * F.col("n_chars")) & in_a_row
+    texts = texts.where(F.size("at") < F.col("n_lines")).select("text_key", "text_check", "removed", copied.alias("copied"))
+    pages = texts.where(~F.col("copied"))
+    boilerplate = (pages.select(F.explode("removed").alias("line_key")).groupBy("line_key")
+                   .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites))
+    around_copies = (texts.where("copied").select("text_key", "text_check", F.explode("removed").alias("line_key"))
+                     .join(boilerplate, "line_key", "left_semi")
+                     .groupBy("text_key", "text_check").agg(F.collect_set("line_key").alias("removed")))
+    return pages.drop("copied").unionByName(around_copies)
+
+
 def remove_spread_lines(docs: DataFrame, *, min_sites: int = 8, max_share: float = 0.5) -> DataFrame:
     """The documents without lines that at least ``min_sites`` different sources carry.
 
-    A text that such lines make up by more than ``max_share`` of its characters is itself a copy
-    that many sites carry, not a page with boilerplate: it stays whole and is left to document
-    deduplication. Every row and column is kept; only ``text`` changes. Null texts stay null,
-    blank lines are never boilerplate, and rows without a source count for no site.
+    A text may itself be a copy that many sites carry; copies are left to document deduplication.
+    A text that has only such lines stays whole. Where they make up more than ``max_share`` of the
+    characters and some follow one another, the text is taken for a changed copy: it loses only the
+    lines that also stand in at least ``min_sites`` different texts that are no copies. Every row
+    and column is kept; only ``text`` changes. Null texts stay null, blank lines are never
+    boilerplate, and rows without a source count for no site.
     """
     docs_keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                              *_text_key(F.col("text")))
-    lines = (docs.select(*_text_key(F.col("text")), F.explode(_lines(F.col("text"))).alias("line"))
-             .select("text_key", "text_check", _line_key(F.col("line")).alias("line_key")))
-    removed = (lines.join(spread_lines(docs, min_sites), "line_key", "left_semi")
-               .groupBy("text_key", "text_check").agg(F.collect_set("line_key").alias("removed")))
     whole = F.col("doc.text")
     rest = F.array_join(F.filter(_lines(whole), lambda line: ~F.array_contains("removed", _line_key(line))), "\n")
-    text = F.when(F.length(rest) >= (1 - max_share) * F.length(whole), rest).otherwise(whole)
-    return (docs_keyed.join(removed, ["text_key", "text_check"], "left")
+    text = F.when(F.col("removed").isNull(), whole).otherwise(rest)
+    return (docs_keyed.join(_lines_to_remove(docs, min_sites, max_share), ["text_key", "text_check"], "left")
             .select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]))

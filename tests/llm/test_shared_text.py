@@ -97,3 +97,20 @@ def test_lines_on_many_sites_are_removed(spark):
     for k, text in enumerate(texts):
         assert after[k] == (text.removeprefix(stamp + "\n") if k < 20 else text)
     assert remove_spread_lines(docs.limit(0)).count() == 0
+
+
+def test_short_pages_lose_their_boilerplate_and_copies_stay_whole(spark):
+    stamp, menu = "Subscribe to our feed for more stories like this one", ["Home, news and weather", "About this site"]
+    article = [" ".join(words(500 + k, 12)) for k in range(8)]
+    short = [f"{stamp}\nOwn note {k}" for k in range(10)]
+    framed = ["\n".join([*menu, f"Note {k}"]) for k in range(10)]
+    long = ["\n".join([*menu, " ".join(words(600 + k, 40))]) for k in range(10)]
+    copies = ["\n".join([f"Printed by paper {k}", *article[:k % 8], f"changed {k}", *article[k % 8 + 1:]])
+              for k in range(20)]
+    texts = short + framed + long + copies + [f"{menu[0]}\n{copies[0]}"]
+    got = remove_spread_lines(documents(spark, texts, {k: f"site{k % 10}" for k in range(len(texts))}))
+    after = [r.text for r in got.orderBy("doc_id").collect()]
+    assert after[:10] == [f"Own note {k}" for k in range(10)]
+    assert after[10:20] == [f"Note {k}" for k in range(10)]
+    assert after[20:30] == [text.split("\n")[-1] for text in long]
+    assert after[30:] == [*copies, copies[0]]
