@@ -22,7 +22,12 @@ from playmetrics.llm.text_arrays import Texts, Words, find_words, mix, text_slic
 
 # 1: the word counts, 0: it may differ. Any window of 13 words with two changed words holds one of
 # these whole or with the changes at its zeros.
-MASKS = ("111111", "11101101", "10110111", "1100110011")
+MASKS = ("111111", "11101101", "10110111", "1100110011", "11010111")
+# With these too, the same holds for 6 to 12 words of which four fifths are equal. They meet by chance
+# more often, so they are used for such short passages only.
+SHORT_MASKS = ("1111", "11011")
+MASKED_WORDS = 13
+SHORTEST_ITEM = 6
 
 # Letters and digits make words; the bytes of non-ASCII letters count as letters.
 BETWEEN_WORDS = np.ones(256, bool)
@@ -45,6 +50,7 @@ class SeedIndex:
     words: np.ndarray
     first: np.ndarray
     maybe: np.ndarray  # whether any seed has these leading bits
+    masks: tuple[str, ...]
 
 
 def lowered_words(column: pa.Array) -> Iterator[tuple[Texts, Words]]:
@@ -52,11 +58,13 @@ def lowered_words(column: pa.Array) -> Iterator[tuple[Texts, Words]]:
         yield texts, find_words(texts, gaps=BETWEEN_WORDS)
 
 
-def spaced_seeds(hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def spaced_seeds(hashes: np.ndarray, rows: np.ndarray,
+                 masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the seeds of all windows within one text and where those begin."""
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         n = len(hashes) - len(mask) + 1
         if n <= 0:
+            yield np.zeros(0, np.uint64), np.zeros(0, np.int64)
             continue
         total = np.full(n, number + 1, np.uint64)
         for k, used in enumerate(mask):
@@ -66,7 +74,7 @@ def spaced_seeds(hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndar
         yield mix(total[at]), at
 
 
-def build_index(item_ids: np.ndarray, texts: pa.Array) -> SeedIndex:
+def build_index(item_ids: np.ndarray, texts: pa.Array, min_words: int) -> SeedIndex:
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for _, words in lowered_words(texts):
         hashes.append(words.hashes)
@@ -74,19 +82,25 @@ def build_index(item_ids: np.ndarray, texts: pa.Array) -> SeedIndex:
     words, counts = np.concatenate(hashes), np.concatenate(counts)
     first = np.concatenate(([0], np.cumsum(counts)))
     rows = np.repeat(np.arange(len(counts)), counts)
-    found = [*spaced_seeds(words, rows), (np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    short = (counts >= SHORTEST_ITEM) & (np.minimum(counts, min_words) < MASKED_WORDS)
+    masks = MASKS + SHORT_MASKS if short.any() else MASKS
+    found = list(spaced_seeds(words, rows, masks))
+    for number in range(len(MASKS), len(masks)):
+        seeds, at = found[number]
+        wanted = short[rows[at]]
+        found[number] = seeds[wanted], at[wanted]
     seeds, at = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(seeds)
     seeds, at = seeds[order], at[order]
     maybe = np.zeros(1 << FILTER_BITS, bool)
     maybe[seeds >> np.uint64(64 - FILTER_BITS)] = True
-    return SeedIndex(seeds, rows[at], at - first[rows[at]], item_ids, words, first, maybe)
+    return SeedIndex(seeds, rows[at], at - first[rows[at]], item_ids, words, first, maybe, masks)
 
 
 def find_leaks(words: Words, index: SeedIndex, min_words: int, min_equal: float) -> dict[str, np.ndarray]:
     """Overlaps of texts with items: the text's row, the item and the longest agreeing stretch."""
     lines = [np.zeros((0, 3), np.int64)]
-    for seeds, at in spaced_seeds(words.hashes, words.rows):
+    for seeds, at in spaced_seeds(words.hashes, words.rows, index.masks):
         hit = index.maybe[seeds >> np.uint64(64 - FILTER_BITS)]
         seeds, at = seeds[hit], at[hit]
         low, high = (np.searchsorted(index.seeds, seeds, side) for side in ("left", "right"))
@@ -118,19 +132,19 @@ def agreeing_stretch(equal: np.ndarray, length: int, share: float) -> tuple[int,
     return start, end - start, int(total[end] - total[start])
 
 
-def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[SeedIndex]:
+def benchmark_blocks(benchmark: DataFrame, min_words: int, block_words: int = BLOCK_WORDS) -> Iterator[SeedIndex]:
     """Indexes of all benchmark items, each over at most ``block_words`` words (or one item)."""
     ids, texts, size = [], [], 0
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     for item_id, text in items.toLocalIterator():
         if texts and size + len(text) // 2 > block_words:
-            yield build_index(np.array(ids), pa.array(texts, pa.string()))
+            yield build_index(np.array(ids), pa.array(texts, pa.string()), min_words)
             ids, texts, size = [], [], 0
         ids.append(-1 if item_id is None else item_id)
         texts.append(text)
         size += len(text) // 2
     if texts:
-        yield build_index(np.array(ids), pa.array(texts, pa.string()))
+        yield build_index(np.array(ids), pa.array(texts, pa.string()), min_words)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, *, min_words: int = 13,
@@ -144,7 +158,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, *, min_words: int = 13,
     """
     wanted = docs.select(F.col("doc_id").cast("long"), "text")
     found_in = []
-    for index in benchmark_blocks(benchmark):
+    for index in benchmark_blocks(benchmark, min_words):
 
         def scan(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -164,7 +178,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, *, min_words: int = 13,
 def without_leaks(docs: DataFrame, benchmark: DataFrame, *, min_words: int = 13,
                   min_equal: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    for index in benchmark_blocks(benchmark):
+    for index in benchmark_blocks(benchmark, min_words):
 
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -42,6 +42,7 @@ def test_notices_within_lines_and_over_blocks_are_found(spark):
         "the Software.\nTHE", "the Software.\n\nTHE")
     mpl = "This Source Code Form is subject to the terms of the Mozilla Public Licence, v. 2.0."
     apache = FULL_TEXTS["Apache-2.0"].strip()
+    # The copyright line is made up for the test.
     texts = [f"{body}\n\n{mit}\n\n{body}", "Copyright 2024 Foo Inc. Released under the MIT License.",
              f"{body} and is released under the MIT License (see below), {body}", mpl,
              f"{body}\n\n{apache} {body}\n{mpl} {body}", mit]

@@ -3,10 +3,13 @@
 import hashlib
 import random
 import re
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from playmetrics.llm.decontamination import leaked_items, without_leaks
+from playmetrics.llm.decontamination import build_index, find_leaks, leaked_items, lowered_words, without_leaks
 from playmetrics.llm.jaccard_join import near_duplicate_groups
 from playmetrics.llm.line_spread import remove_spread_lines
 from playmetrics.llm.repeated_bytes import remove_repeated_bytes
@@ -114,3 +117,13 @@ def test_short_pages_lose_their_boilerplate_and_copies_stay_whole(spark):
     assert after[10:20] == [f"Note {k}" for k in range(10)]
     assert after[20:30] == [text.split("\n")[-1] for text in long]
     assert after[30:] == [*copies, copies[0]]
+
+
+@pytest.mark.parametrize("size", range(6, 14))
+def test_benchmark_items_are_found_with_any_allowed_changes(size):
+    item = words(800 + size, size, 10 ** 6)
+    texts = [" ".join("other" if k in places else word for k, word in enumerate(item))
+             for places in combinations(range(size), size // 5)]
+    index = build_index(np.array([1]), pa.array([" ".join(item)]), 13)
+    [(_, found)] = lowered_words(pa.array(texts))
+    assert sorted(find_leaks(found, index, 13, 0.8)["row"]) == list(range(len(texts)))
