@@ -67,7 +67,11 @@ def _features(texts: Texts, words: Words) -> Iterator[tuple[np.ndarray, np.ndarr
     data = np.concatenate((texts.data, np.zeros(3, np.uint8))).astype(np.uint32)
     n = len(texts.data)
     grams = data[:n] | data[1:n + 1] << 8 | data[2:n + 2] << 16 | data[3:n + 3] << 24
-    yield (grams * np.uint32(2654435769) >> np.uint32(32 - BITS)).astype(np.int64), texts.offsets
+    inside = np.ones(n, bool)  # windows that run on into the next text are left out
+    for k in (1, 2, 3):
+        inside[np.maximum(texts.offsets[1:] - k, texts.offsets[:-1])[texts.offsets[1:] > texts.offsets[:-1]]] = False
+    first = np.concatenate(([0], np.cumsum(inside)))[texts.offsets]
+    yield (grams[inside] * np.uint32(2654435769) >> np.uint32(32 - BITS)).astype(np.int64), first
 
 
 @dataclass

@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from playmetrics.llm import byte_network, quality_rules
 from playmetrics.llm.labelled import labelled_sample
+from playmetrics.llm.text_arrays import find_words, text_slices
 from tests.llm.helpers import documents, words
 
 
@@ -46,6 +47,16 @@ def test_models_tell_held_out_texts_apart(spark):
     assert np.mean([(r.probability >= 0.5) == truth[r.doc_id] for r in judged]) > 0.95
 
 
+def test_rules_score_a_text_alike_in_any_company(spark):
+    model = quality_rules.train(*_labelled(0, 100))
+    texts = ["", "a", "abc", "abcd", *_labelled(900, 12)[0].to_pylist()]
+    together = {r.doc_id: r.probability for r in quality_rules.score_rules(
+        documents(spark, texts).coalesce(1), model).collect()}
+    for k, text in enumerate(texts):
+        alone = model.probabilities(part := next(text_slices(pa.array([text]))), find_words(part))
+        assert abs(alone[0] - together[k]) < 1e-12
+
+
 def test_network_gradient_matches_differences():
     texts, labels = _labelled(0, 6)
     (part,) = byte_network.text_slices(texts)
