@@ -7,6 +7,8 @@ part. The names are kept because downstream stores use them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +28,30 @@ def estimated_distinct(col: str, lg_k: int = SKETCH_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
-def song_daily_kpis(streams: DataFrame, exact: bool = False, with_timed: bool = False) -> DataFrame:
+def song_daily_kpis(streams: DataFrame, exact: bool = False, with_timed: bool = False,
+                    per: Sequence[str] = ()) -> DataFrame:
     """Plays, distinct listeners and epoch-second sum and mean per track and day.
 
     Plays without a track id are dropped; plays without a time form the null
     ``report_date`` group. ``unique_users`` is a HyperLogLog sketch estimate
     unless ``exact`` is set. The sum is exact in 64-bit integers and the mean divides
     it once, so the result does not depend on partitioning. ``with_timed``
-    adds ``timed_plays``, the plays with a time that the mean divides by.
+    adds ``timed_plays``, the plays with a time that the mean divides by. With
+    ``per`` the metrics are those of each value of these columns alone.
     """
     plays = (streams.where(F.col("track_id").isNotNull())
-             .select("track_id", "user_id",
+             .select(*per, "track_id", "user_id",
                      utc_date("listen_time").alias("report_date"),
                      epoch_seconds("listen_time").alias("epoch_s")))
     users = F.count_distinct("user_id") if exact else estimated_distinct("user_id")
-    daily = plays.groupBy("track_id", "report_date").agg(
+    daily = plays.groupBy(*per, "track_id", "report_date").agg(
         F.count(F.lit(1)).alias("total_listens"),
         users.alias("unique_users"),
         F.sum("epoch_s").alias("total_listening_time"),
         F.count("epoch_s").alias("_timed"),
     )
     out = daily.select(
-        "track_id", "report_date", "total_listens", "unique_users", "total_listening_time",
+        *per, "track_id", "report_date", "total_listens", "unique_users", "total_listening_time",
         F.when(F.col("_timed") > 0, F.col("total_listening_time") / F.col("_timed"))
         .alias("avg_listening_time_per_user"),
         F.col("_timed").alias("timed_plays"),
@@ -66,17 +70,17 @@ def song_details_join(daily: DataFrame, songs: DataFrame) -> DataFrame:
     return daily.join(cat, "track_id", "inner")
 
 
-def top_songs_per_genre(details: DataFrame, k: int = 3) -> DataFrame:
+def top_songs_per_genre(details: DataFrame, k: int = 3, per: Sequence[str] = ()) -> DataFrame:
     """Songs ranked ``k`` or better by plays within each day and genre, ties kept."""
-    return rank_within(details, ["report_date", "track_genre"], "total_listens", k, "rank")
+    return rank_within(details, [*per, "report_date", "track_genre"], "total_listens", k, "rank")
 
 
-def top_daily_entries(top_songs: DataFrame, k: int = 5) -> DataFrame:
+def top_daily_entries(top_songs: DataFrame, k: int = 5, per: Sequence[str] = ()) -> DataFrame:
     """Re-rank the per-genre winners within the day and keep rank ``k`` or better.
 
     Rows stay songs: one genre can take several places.
     """
-    return rank_within(top_songs, ["report_date"], "total_listens", k, "genre_rank")
+    return rank_within(top_songs, [*per, "report_date"], "total_listens", k, "genre_rank")
 
 
 CHART_COLUMNS = ["report_date", "track_id", "track_name", "artists", "track_genre",
@@ -85,11 +89,12 @@ CHART_COLUMNS = ["report_date", "track_id", "track_name", "artists", "track_genr
 
 
 def song_chart(streams: DataFrame, songs: DataFrame, per_genre: int = 3, per_day: int = 5,
-               exact: bool = False, with_timed: bool = False) -> DataFrame:
+               exact: bool = False, with_timed: bool = False, per: Sequence[str] = ()) -> DataFrame:
     """The daily chart: top songs per genre and day, then the day's top entries.
 
-    ``with_timed`` keeps ``timed_plays`` for loaders that store the exact mean.
+    ``with_timed`` keeps ``timed_plays`` for loaders that store the exact mean. With
+    ``per``, for instance the source file, each value of these columns gets a chart of its own.
     """
-    details = song_details_join(song_daily_kpis(streams, exact, with_timed), songs)
-    ranked = top_daily_entries(top_songs_per_genre(details, per_genre), per_day)
-    return ranked.select(*CHART_COLUMNS, *(["timed_plays"] if with_timed else []))
+    details = song_details_join(song_daily_kpis(streams, exact, with_timed, per), songs)
+    ranked = top_daily_entries(top_songs_per_genre(details, per_genre, per), per_day, per)
+    return ranked.select(*per, *CHART_COLUMNS, *(["timed_plays"] if with_timed else []))
