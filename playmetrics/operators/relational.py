@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions import age_band
-from playmetrics.operators.skew import salted_join
+from playmetrics.operators.skew import hot_keys, salted_join
 
 
 def drop_null_keys(df: DataFrame, subset: Sequence[str]) -> DataFrame:
@@ -42,12 +42,16 @@ def plays_left_join(streams: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def plays_star_join(streams: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """Plays paired with every matching listing and listener row (inner)."""
+    """Plays paired with every matching listing and listener row (inner).
+
+    One pass over the plays finds the hot tracks and the heavy listeners for both joins.
+    """
     cat = listings(songs, "id", "artists", "track_genre").withColumnRenamed("id", "song_id")
     who = users.where(F.col("user_id").isNotNull()).select("user_id", "user_age")
     plays = streams.select("user_id", "track_id", "listen_time")
-    with_song = salted_join(plays, cat, "track_id", "inner")
-    return (salted_join(with_song, who, "user_id", "inner")
+    hot = hot_keys(plays, "track_id", "user_id")
+    with_song = salted_join(plays, cat, "track_id", "inner", hot=hot["track_id"])
+    return (salted_join(with_song, who, "user_id", "inner", hot=hot["user_id"])
             .select("user_id", "track_id", "listen_time", "song_id", "artists",
                     "track_genre", "user_age"))
 

@@ -90,3 +90,14 @@ def test_salted_join_equals_plain_join(spark, large, small, how):
     got = sorted(map(tuple, salted_join(big, dim, "k", how, hot_share=0.2, salts=4).collect()), key=str)
     want = sorted(map(tuple, big.join(dim, "k", how).collect()), key=str)
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 20)), st.sampled_from(["a", "b", None])), max_size=80))
+def test_one_pass_finds_the_hot_keys_of_all_columns(spark, rows):
+    from playmetrics.operators.skew import hot_keys
+
+    found = hot_keys(spark.createDataFrame(rows, "n long, word string"), "n", "word", hot_share=0.1)
+    for k, name in enumerate(("n", "word")):
+        values = [row[k] for row in rows]
+        assert set(found[name]) == {v for v in values if v is not None and values.count(v) >= 0.1 * len(rows)}
