@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import reports
+from playmetrics.operators import reports, sessions
 from playmetrics.tables import read_table
 
 
@@ -49,7 +49,7 @@ def heavy_hitter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener sessions separated by 30 minutes of silence."""
-    return reports.listening_sessions(read_table(spark, data_dir, "streams"))
+    return sessions.listening_sessions(read_table(spark, data_dir, "streams"))
 
 
 def artist_co_listen_components(spark: SparkSession, data_dir: str) -> DataFrame:

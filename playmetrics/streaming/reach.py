@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 
 from playmetrics.functions import utc_date
 from playmetrics.operators.song_kpis import SKETCH_LG_K
-from playmetrics.schemas import PLAYS
 from playmetrics.sinks import stores
-from playmetrics.streaming.runs import run_of_batch
+from playmetrics.streaming.runs import run_of_batch, run_play_batches
 
 SONG_REACH = T.StructType([
     T.StructField("track_id", T.StringType()),
@@ -56,18 +55,12 @@ def song_reach(plays: DataFrame) -> DataFrame:
 def run_song_reach(spark: SparkSession, source: str, store_path: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> dict | None:
     """Merge every new Parquet play file under ``source`` into the stored counts and sketches."""
-    reader = spark.readStream.schema(PLAYS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def add(plays: DataFrame, batch_id: int) -> None:
         stores.upsert(spark, song_reach(plays), store_path, "period_start", SONG_REACH, merge_reach,
                       run_of_batch(spark, checkpoint, batch_id))
 
-    query = (reader.parquet(source).writeStream.foreachBatch(add)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query.lastProgress
+    return run_play_batches(spark, source, checkpoint, add, max_files_per_trigger)
 
 
 def read_song_reach(spark: SparkSession, store_path: str) -> DataFrame:

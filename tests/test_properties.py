@@ -8,7 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmetrics.operators.reports import listening_sessions
+from playmetrics.operators.sessions import (listening_sessions, merge_session_parts, session_parts,
+                                            sessions_of_parts)
 from playmetrics.sinks.merge import merge_attributes, replace_by_key
 
 EPOCH = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -39,18 +40,24 @@ def brute_force_sessions(rows, gap=1800):
     return {(u, s): (end + gap, n, len(tracks)) for (u, s), (end, n, tracks) in out.items()}
 
 
+def session_dict(sessions):
+    def seconds(time):
+        return int((time.replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds())
+    return {(r.user_id, seconds(r.session_start)): (seconds(r.session_end), r.plays, r.tracks)
+            for r in sessions.collect()}
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(plays=plays_strategy, chunk=st.sampled_from([60, 700, 3600]))
 def test_sessions_match_brute_force(spark, plays, chunk):
     df = spark.createDataFrame(
         [(u, t, EPOCH + dt.timedelta(seconds=s)) for u, t, s in plays],
         "user_id long, track_id string, listen_time timestamp")
-    got = {}
-    for r in listening_sessions(df, chunk_seconds=chunk).collect():
-        start = int((r.session_start.replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds())
-        end = int((r.session_end.replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds())
-        got[(r.user_id, start)] = (end, r.plays, r.tracks)
-    assert got == brute_force_sessions(plays)
+    assert session_dict(listening_sessions(df, chunk_seconds=chunk)) == brute_force_sessions(plays)
+    # Parts of any two halves of the plays merge into the same sessions.
+    halves = [df.where(F.abs(F.xxhash64("listen_time", "track_id")) % 2 == k) for k in (0, 1)]
+    parts = merge_session_parts(*[session_parts(half, chunk_seconds=chunk) for half in halves])
+    assert session_dict(sessions_of_parts(parts)) == brute_force_sessions(plays)
 
 
 keys = st.sampled_from(["k1", "k2", "k3", "k4"])
