@@ -7,15 +7,16 @@ checks run over the file listing, and readiness is an aggregate.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playmetrics.functions import is_decimal_text, is_integer_text
 from playmetrics.schemas import REQUIRED_COLUMNS
 
+LOG = logging.getLogger(__name__)
 CSV_SUFFIX = ".csv"
 
 
@@ -33,14 +34,9 @@ def required_columns_check(spark: SparkSession, columns: Mapping[str, Sequence[s
     ``columns`` maps a dataset name to its column names (a DataFrame's
     ``columns``); row content is never read.
     """
-    schema = T.StructType([T.StructField("dataset", T.StringType()),
-                           T.StructField("columns", T.ArrayType(T.StringType()))])
-    names = spark.createDataFrame([(name, list(cols)) for name, cols in columns.items()], schema)
-    missing = None
-    for name in columns:
-        check = missing_columns(required[name], F.col("columns"))
-        is_set = F.col("dataset") == name
-        missing = F.when(is_set, check) if missing is None else missing.when(is_set, check)
+    rows = [(name, list(present), list(required[name])) for name, present in columns.items()]
+    names = spark.createDataFrame(rows, "dataset string, columns array<string>, required array<string>")
+    missing = F.array_sort(F.array_except("required", "columns"))
     return names.select("dataset", missing.alias("missing")).select(
         "dataset", (F.size("missing") == 0).alias("ok"), "missing")
 
@@ -63,6 +59,38 @@ def per_file_schema_check(manifest: DataFrame,
             .select("path", (F.size("missing") == 0).alias("ok"), "missing"))
 
 
+def validation_log(spark: SparkSession, manifest: DataFrame, columns: Mapping[str, Sequence[str]],
+                   required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
+    """One entry for every reason why validation fails; none if it passes.
+
+    ``manifest`` has ``path`` and ``header`` of the play files, ``columns`` the column names of
+    the other datasets. Entries have ``dataset``, ``path`` (null for whole datasets), ``level``
+    and ``missing_column``: a 'warning' for each required column that is missing, and an
+    'error' without a column for a file whose header can't be read or if there is no file.
+    """
+    names = required_columns_check(spark, columns, required)
+    datasets = names.select("dataset", F.lit(None).cast("string").alias("path"), F.lit("warning").alias("level"),
+                            F.explode("missing").alias("missing_column"))
+    files = csv_files(manifest)
+    unreadable = F.coalesce(F.col("header"), F.lit("")) == ""
+    missing = missing_columns(required["streams"], F.split("header", ","))
+    no_name = F.array(F.lit(None).cast("string"))
+    plays = files.select(F.lit("streams").alias("dataset"), "path",
+                         F.when(unreadable, "error").otherwise("warning").alias("level"),
+                         F.explode(F.when(unreadable, no_name).otherwise(missing)).alias("missing_column"))
+    no_files = files.agg(F.count(F.lit(1)).alias("n")).where("n = 0").select(
+        F.lit("streams").alias("dataset"), F.lit(None).cast("string").alias("path"), F.lit("error").alias("level"),
+        F.lit(None).cast("string").alias("missing_column"))
+    return datasets.unionByName(plays).unionByName(no_files)
+
+
+def write_to_log(entries: DataFrame) -> None:
+    """Write validation entries to the run's log, one line each; only some are in memory at a time."""
+    for e in entries.toLocalIterator():
+        what = f"column {e.missing_column} is missing" if e.missing_column else "no readable play file"
+        LOG.log(logging.ERROR if e.level == "error" else logging.WARNING, "%s %s: %s", e.dataset, e.path or "", what)
+
+
 def input_readiness(manifest: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Whether a run may start: songs, users and plays each need a non-empty object.
 

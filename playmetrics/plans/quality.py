@@ -32,6 +32,14 @@ def per_file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.per_file_schema_check(read_table(spark, data_dir, "stream_files"))
 
 
+def validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing column and unreadable play file, also written to the run's log."""
+    columns = {name: read_table(spark, data_dir, name).columns for name in ("songs", "users")}
+    entries = quality.validation_log(spark, read_table(spark, data_dir, "stream_files"), columns)
+    quality.write_to_log(entries)
+    return entries
+
+
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: whether every dataset check passed, and which failed."""
     return quality.validation_gate(required_columns_check(spark, data_dir),

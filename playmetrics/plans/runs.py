@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.operators.quality import (CHART_METRICS, input_readiness, missing_columns,
-                                           per_file_schema_check, parse_chart_metrics)
+                                           per_file_schema_check, parse_chart_metrics,
+                                           validation_log, write_to_log)
 from playmetrics.operators.song_kpis import song_chart
 from playmetrics.plans import kpi_jobs
 from playmetrics.schemas import (REQUIRED_COLUMNS, SONG_CHART, SONG_KPI_KEY, SONG_KPI_STORE,
@@ -50,10 +51,11 @@ def song_chart_run(spark: SparkSession, upload_root: str, songs_dir: str, users_
     root = upload_root.rstrip("/")
     # The listing is fixed here: files uploaded during the run are neither read nor archived.
     checkpoint_dir(spark)
-    files = _play_files(spark, root, landing).checkpoint(eager=True)
+    listed = list_files(spark, f"{root}/{landing}").checkpoint(eager=True)
+    files = listed.where(F.col("path").endswith(".csv"))
     songs = read_csv(spark, songs_dir, SONGS, multiLine="true")
     users = read_csv(spark, users_dir, USERS, multiLine="true")
-    verdict = input_readiness(files, songs, users).where(F.col("dataset") == "all").first()
+    verdict = input_readiness(listed, songs, users).where(F.col("dataset") == "all").first()
     if not verdict["ready"]:
         return None
 
@@ -132,4 +134,8 @@ def validated_kpi_run(spark: SparkSession, upload_root: str, songs_dir: str, use
         kpi_jobs.upsert_genre_kpis(spark, plays, songs, genre_store)
         kpi_jobs.upsert_hourly_kpis(spark, plays, songs, users, hourly_store)
         archive_files(files, f"{root}/{landing}", f"{root}/{archive}").agg(F.count(F.lit(1))).collect()
+    else:
+        LOG.error("Nothing is computed, as validation failed for: %s",
+                  ", ".join(f"{r.dataset} {r.missing}" for r in report.where("not ok").collect()))
+        write_to_log(validation_log(spark, read_headers(files), {}))
     return report
