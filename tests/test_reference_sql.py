@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from playmetrics.plans import genres, hourly, quality, reports, songs
+from playmetrics.plans import genres, hourly, listeners, quality, reports, songs
 from playmetrics.plans.sql_text import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
-JOB_MODULES = [songs, genres, hourly, reports, quality]
+JOB_MODULES = [songs, genres, hourly, reports, quality, listeners]
 
 
 def job(name: str):
