@@ -1,28 +1,54 @@
-"""Clusters of artists values linked by shared listeners.
+"""Connected components, and the clusters of artists values that shared listeners link.
 
-Two artists values are linked when one listener played both on the same UTC
-day. Emitting every pair of artists per (listener, day) would be quadratic in
-a heavy account's day, so the graph is kept bipartite instead: artists values
-on one side, (listener, day) "hubs" on the other, one edge per distinct
-(artists, hub). Its connected components, restricted to artists values, are
-exactly the clusters of the pairwise graph.
-
-Components are found by min-label propagation: every artists value starts
-labelled with itself; each round, a hub takes the smallest label among its
-artists and each artists value the smallest label among its hubs. Rounds
-repeat until no label changes, so the final label is the smallest artists
-value (by code point) of the component. Labels are checkpointed each round
-to keep the plan short, and only the count of changed labels reaches the
-driver.
+Two artists values are linked when one listener played both on the same UTC day. Emitting
+every pair of artists per (listener, day) would be quadratic in a heavy account's day, so
+each value is linked with the day's smallest one only, which connects the same values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions import utc_date
 from playmetrics.operators.relational import listings
+from playmetrics.session import new_work_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is connected with, for edges ``a``, ``b``.
+
+    Each round points every node's neighbours to the smallest node among them, first the larger
+    ones, then the smaller ones. Long chains shorten by a constant factor a round, so the rounds
+    grow with the logarithm of the longest. Every round is written to the shared checkpoint folder.
+    """
+    spark = edges.sparkSession
+    folder = new_work_dir(spark, "components")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Edges run from the larger node to the smaller one.
+    now = keep(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+               .distinct(), "0")
+    before, step = None, 0
+    while True:
+        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before, step = state, step + 1
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                  .where("a != b").distinct())
+        larger = keep(larger, f"{step}-larger")
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = (larger.join(least, "a")
+                   .select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                           F.col("least").alias("b")).where("a != b").distinct())
+        now = keep(smaller, str(step))
 
 
 def artist_listener_edges(streams: DataFrame, songs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,36 +65,13 @@ def artist_listener_edges(streams: DataFrame, songs: DataFrame) -> tuple[DataFra
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str,
-                         hub_cols: list[str], checkpoint_every: int = 1) -> DataFrame:
-    """Smallest node value of each node's component in a bipartite node-hub graph.
-
-    ``nodes`` has column ``node``; ``edges`` has ``node`` and ``hub_cols``.
-    Returns ``node`` and ``component``.
-    """
-    edges = edges.select(node, *hub_cols).checkpoint(eager=True)
-    labels = nodes.select(F.col(node), F.col(node).alias("label")).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        hub_label = (edges.join(labels, node, "inner")
-                     .groupBy(*hub_cols).agg(F.min("label").alias("hub_label")))
-        pulled = (edges.join(hub_label, hub_cols, "inner")
-                  .groupBy(node).agg(F.min("hub_label").alias("pulled")))
-        updated = (labels.join(pulled, node, "left")
-                   .select(node, F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                           (F.col("pulled") < F.col("label")).alias("changed")))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("changed")).count()
-        labels = updated.select(node, "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-
-
 def artist_co_listen_components(streams: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per artists value: its component (smallest member) and component size."""
     nodes, edges = artist_listener_edges(streams, songs)
-    comps = connected_components(nodes, edges, "artists", ["user_id", "listen_date"])
+    smallest = F.min("artists").over(Window.partitionBy("user_id", "listen_date"))
+    links = edges.select(F.col("artists").alias("a"), smallest.alias("b"))
+    linked = connected_components(links).withColumnRenamed("node", "artists")
+    comps = nodes.join(linked, "artists", "left").select(
+        "artists", F.coalesce("component", "artists").alias("component"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component", "inner").select("artists", "component", "size")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import duckdb
 import pytest
 
+from playmetrics.operators import graph
 from playmetrics.operators.graph import connected_components
 from playmetrics.plans import reports
 
@@ -36,13 +38,19 @@ def _union_find_components(nodes, pairs):
 
 
 def test_components_on_small_graph(spark):
-    nodes = spark.createDataFrame([(x,) for x in ["a", "b", "c", "d", "e", "f"]], "artists string")
-    edges = spark.createDataFrame(
-        [("b", 1), ("c", 1), ("c", 2), ("a", 2), ("e", 3), ("f", 3), ("d", 4)],
-        "artists string, hub long")
-    got = {r.artists: r.component for r in
-           connected_components(nodes, edges, "artists", ["hub"]).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "e"}
+    edges = spark.createDataFrame([("b", "c"), ("c", "a"), ("a", "c"), ("f", "e"), ("d", "d")], "a string, b string")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "e": "e", "f": "e"}
+    assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_a_long_chain_takes_few_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "new_work_dir", lambda *args: str(tmp_path))
+    order = random.Random(4).sample(range(1000), 1000)
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    rows = connected_components(chain).collect()
+    assert len(rows) == 1000 and {r.component for r in rows} == {0}
+    assert sum(path.name.isdigit() for path in tmp_path.iterdir()) < 20
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
