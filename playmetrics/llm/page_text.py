@@ -15,7 +15,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
     r"|<(script|style|noscript|template|iframe|svg|textarea|title|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -31,6 +31,8 @@ DROPPED_NAMES = frozenset(
     "consent gdpr notice alert menu nav navbar navigation breadcrumb breadcrumbs sidebar footer contentinfo "
     "complementary masthead comment comments disqus replies respond share sharing social newsletter subscribe "
     "subscription related recommended popup modal overlay login signup search toolbar widget".split())
+COMMENT_NAMES = frozenset("comment comments reply replies".split())
+HEADINGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
 # These belong to the article when they stand inside it.
 DROPPED_OUTSIDE = frozenset(["header"])
 
@@ -59,12 +61,21 @@ def subtree_hash(parts: list[str]) -> int:
 def _dropped(tag: str, attributes: str, region: int) -> bool:
     if tag in DROPPED_TAGS or tag in DROPPED_OUTSIDE and region < 2:
         return True
-    if "=" not in attributes and "hidden" not in attributes:
+    if "=" not in attributes and "hidden" not in attributes or tag in ("html", "body", "main"):
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    words = re.split(r"[\s_-]+", names)
-    return (not DROPPED_NAMES.isdisjoint(words) or region < 2 and "header" in words
-            or bool(_HIDDEN.search(attributes))) and tag not in ("html", "body", "article", "main")
+    names = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMES.findall(attributes)]
+    classes = {word for name, value in names if name != "id" for word in value.split()}
+    if tag == "article":
+        return not COMMENT_NAMES.isdisjoint(classes)
+    if _HIDDEN.search(attributes):
+        return True
+    if tag in INLINE:
+        return False
+    if tag in HEADINGS:  # their classes are taken at their word, and their ids are link targets
+        return not DROPPED_NAMES.isdisjoint(classes)
+    # Inside an article an id is a link target, too.
+    words = {word for name, value in names if name != "id" or region < 2 for word in re.split(r"[\s_-]+", value)}
+    return not DROPPED_NAMES.isdisjoint(words) or region < 2 and "header" in words
 
 
 def read_page(page: str, templates: Container[int] = ()) -> tuple[list[Block], set[int]]:
@@ -113,7 +124,7 @@ def read_page(page: str, templates: Container[int] = ()) -> tuple[list[Block], s
         if not token[2]:
             inline = tag in INLINE
             if tag in VOID:
-                text.append(" ")
+                text.append("" if tag == "wbr" else " ")
                 if tag == "hr" and not skip:
                     flush()
                 continue
@@ -157,6 +168,10 @@ def read_page(page: str, templates: Container[int] = ()) -> tuple[list[Block], s
 
 
 def main_text(blocks: list[Block]) -> str:
-    """Blocks of the article; without one those of the main part, else all."""
-    best = max((b.region for b in blocks), default=0)
+    """Blocks of the article; without one those of the main part, else all.
+
+    Where the main part has more text outside its articles than in them, these are teasers.
+    """
+    sizes = [sum(len(b.text) for b in blocks if b.region == region) for region in range(3)]
+    best = 2 if sizes[2] and sizes[2] >= sizes[1] else 1 if sizes[1] else 0
     return "\n\n".join(b.text for b in blocks if b.region == best)

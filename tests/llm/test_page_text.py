@@ -1,3 +1,5 @@
+import pytest
+
 from playmetrics.llm.page_text import main_text, read_page
 from playmetrics.llm.site_templates import extract_main_text
 
@@ -15,6 +17,24 @@ def test_only_the_article_is_left():
     assert main_text(read_page("")[0]) == main_text(read_page("<p></p></div>")[0]) == ""
 
 
+@pytest.mark.parametrize(("inside", "want"), [
+    ('<h2 id="related-work">Related work</h2><section id="search"><p id="notice-of-hearing">Kept</section>',
+     "Related work\n\nKept"),
+    ('<p data-id="menu" data-class="ad">Kept</p>', "Kept"),
+    ('<p>a <span class="alert">vital</span> word, super<wbr>cali</p>', "a vital word, supercali"),
+    ('<p>Text</p><article class="comment"><p>First!</article><div role="navigation">Up</div>', "Text"),
+    ('<p>Text</p><span hidden>no</span><p style="display: none">no</p>', "Text"),
+])
+def test_articles_keep_their_parts(inside, want):
+    comment = '<article class="comment reply"><p>A much longer remark of some reader</article>'
+    assert main_text(read_page(f"<body><article>{inside}</article>{comment}")[0]) == want
+
+
+def test_teasers_are_no_articles():
+    page = "<main><h1>Title</h1><p>The text itself</p><article><p>See also</p></article></main>"
+    assert main_text(read_page(page)[0]) == "Title\n\nThe text itself"
+
+
 def test_recurring_elements_of_a_site_are_deleted(spark):
     box = "<div><span>Read our magazine</span> every week</div>"
     rows = [(k, "http://a.example.com/1", f"<body>{box}<p>Text {k}</p>", "t") for k in range(20)]
