@@ -119,6 +119,13 @@ def test_short_pages_lose_their_boilerplate_and_copies_stay_whole(spark):
     assert after[30:] == [*copies, copies[0]]
 
 
+def test_menus_that_fill_short_pages_are_removed(spark):
+    menu = ["Home and news", "About this site", "Write to us"]
+    texts = ["\r\n".join([*menu, "", f"Note {k}"]) if k % 2 else "\n".join([*menu, "", f"Note {k}"]) for k in range(20)]
+    got = remove_spread_lines(documents(spark, texts, {k: f"site{k}" for k in range(20)})).collect()
+    assert {r.doc_id: r.text for r in got} == {k: f"\r\nNote {k}" if k % 2 else f"\nNote {k}" for k in range(20)}
+
+
 @pytest.mark.parametrize("size", range(6, 14))
 def test_benchmark_items_are_found_with_any_allowed_changes(size):
     item = words(800 + size, size, 10 ** 6)
