@@ -64,16 +64,59 @@ def _signature(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
+def profiles(hashes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """For each set how many of its shingles fall into each of some buckets, one byte a bucket.
+
+    Buckets are the last bits of the hash. There are as many, a power of two, as keep two to four in each.
+    """
+    bits = np.maximum(np.ceil(np.log2(np.maximum(counts, 1) / 4)), 4).astype(np.int64)
+    while True:
+        ends = np.cumsum(1 << bits)
+        bucket = (hashes & ((1 << bits) - 1).astype(np.uint64)[rows]).astype(np.int64) + (ends - (1 << bits))[rows]
+        filled = np.bincount(bucket, minlength=int(ends[-1]) if len(ends) else 0)
+        over = np.searchsorted(ends, np.flatnonzero(filled > 255), "right")
+        if not len(over):
+            break
+        bits[np.unique(over)] += 1
+    offsets = np.concatenate(([0], ends)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets),
+                                                            pa.py_buffer(filled.astype(np.uint8))])
+
+
+def may_be_similar(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets could have a similar one among the others, by their profiles.
+
+    Two sets share at most as many shingles as the smaller count of each bucket adds up to.
+    """
+    widths = np.array([len(x) for x in sets])
+    levels = {}
+    for width in np.unique(widths):
+        # Halving the buckets adds up pairs of them, so that larger sets can be compared, too.
+        at = np.flatnonzero(widths >= width)
+        levels[width] = at, np.stack([sets[k].reshape(-1, width).sum(0, dtype=np.uint16) for k in at])
+    possible = np.zeros(len(sets), bool)
+    for k in np.argsort(widths, kind="stable"):
+        at, folded = levels[widths[k]]
+        if possible[k] and possible[at].all():
+            continue
+        shared = np.minimum(folded, sets[k]).sum(1, dtype=np.int64)
+        near = at[(100 * shared >= percent * (sizes[at] + sizes[k] - shared)) & (at != k)]
+        possible[near] = True
+        possible[k] |= len(near) > 0
+    return possible
+
+
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """A row for each document (set, number of shingles), and rows that count repeated shingles."""
-    schema = "doc_id long, text_key long, set_id long, n_shingles long, shingle long, times long"
-    types = pa.schema([(x.split()[0], pa.int64()) for x in schema.split(", ")])
+    """A row for each document (set, number of shingles, profile), and rows that count repeated shingles."""
+    schema = "doc_id long, text_key long, set_id long, n_shingles long, profile binary, shingle long, times long"
+    types = pa.schema([(x.split()[0], pa.binary() if "binary" in x else pa.int64()) for x in schema.split(", ")])
 
     def count(parts: list[np.ndarray]) -> pa.RecordBatch:
         values, times = np.unique(np.concatenate(parts), return_counts=True)
         often = times > 1
-        none = pa.nulls(int(often.sum()), pa.int64())
-        return pa.record_batch([none, none, none, none, values[often].astype(np.int64), times[often]], schema=types)
+        none, no_profile = (pa.nulls(int(often.sum()), kind) for kind in (pa.int64(), pa.binary()))
+        return pa.record_batch([none, none, none, none, no_profile, values[often].astype(np.int64), times[often]],
+                               schema=types)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, waiting = set(), []
@@ -84,8 +127,8 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 sets, counts = _signature(hashes, first), np.diff(first)
                 none = pa.nulls(len(texts), pa.int64())
                 part = slice(texts.first, texts.first + len(texts))
-                yield pa.record_batch([batch.column(0)[part], batch.column(1)[part], sets, counts, none, none],
-                                      schema=types)
+                yield pa.record_batch([batch.column(0)[part], batch.column(1)[part], sets, counts,
+                                       profiles(hashes, rows, counts), none, none], schema=types)
                 new = np.zeros(len(texts), bool)  # exact copies count once
                 for row, key in enumerate(sets.tolist()):
                     new[row] = key not in seen
@@ -145,6 +188,43 @@ def _with_partner(blocks: DataFrame) -> DataFrame:
     return blocks.join(matched, ["block", "size_class"], "left_semi")
 
 
+def _with_close_partner(blocks: DataFrame, percent: int) -> DataFrame:
+    """The sets of each block that may be similar to another one there, by their profiles.
+
+    Texts are much larger than profiles and travel to their blocks only for these sets.
+    """
+    columns = ["block", "set_id", "one_id", "one_key"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            # The last block of a batch may go on in the next one.
+            keys = batch["block"].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if waiting and len(keys) and waiting[0]["block"][0].as_py() != keys[0]:
+                yield close(waiting)
+                waiting = []
+            if cut:
+                yield close([*waiting, batch.slice(0, cut)])
+                waiting = []
+            waiting.append(batch.slice(cut))
+        if waiting:
+            yield close(waiting)
+
+    def close(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        keys, sizes = rows["block"].to_numpy(), rows["n_shingles"].to_numpy()
+        found = [np.frombuffer(x, np.uint8) for x in rows["profile"].to_pylist()]
+        cuts = np.flatnonzero(np.diff(keys, prepend=~keys[:1], append=~keys[-1:])) if len(keys) else [0]
+        kept = [may_be_similar(found[a:b], sizes[a:b], percent) for a, b in zip(cuts[:-1], cuts[1:])]
+        rows = rows.select(columns).filter(pa.array(np.concatenate(kept)) if kept else pa.array([], pa.bool_()))
+        return pa.record_batch([rows[c].combine_chunks() if len(rows) else pa.array([], pa.int64()) for c in columns],
+                               columns)
+
+    return (blocks.select(*columns, "n_shingles", "profile").repartition("block").sortWithinPartitions("block")
+            .mapInArrow(search, ", ".join(f"{c} long" for c in columns)))
+
+
 class Block:
     """An inverted index over some sets and the groups its searches have joined so far."""
 
@@ -249,7 +329,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percen
     classes = np.minimum(np.log2(np.maximum(often["times"].to_numpy(), 1)) * 2 + 1, 31).astype(np.uint8)
 
     sets = described.where("set_id is not null and n_shingles > 0")
-    one = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"),
+    one = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key", "profile")).alias("one"),
                                      F.min("n_shingles").alias("n_shingles"))
     path = new_work_dir(spark, "first-shingles")
     _first_shingles(texts, frequent, classes, shingle_words, min_percent).write.parquet(path)
@@ -265,12 +345,15 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percen
     blocks = spark.read.parquet(path)
     parts = (blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
              .select("block", F.ceil(F.col("n") / MAX_BLOCK).cast("int").alias("parts")))
+    sized = (blocks.join(parts, "block")
+             .select("block", "set_id", F.col("one.doc_id").alias("one_id"), F.col("one.text_key").alias("one_key"),
+                     "n_shingles", F.col("one.profile").alias("profile"), "parts"))
+    small = _with_close_partner(sized.where("parts = 1"), min_percent).withColumn("parts", F.lit(1))
+    wanted = small.unionByName(sized.where("parts > 1").drop("n_shingles", "profile"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(
         F.least(k, own).alias("part_a"), F.greatest(k, own).alias("part_b")))
-    members = (blocks.join(parts, "block")
-               .select("block", "set_id", F.explode(pairs).alias("pair"), F.col("one.doc_id").alias("one_id"),
-                       F.col("one.text_key").alias("one_key"))
+    members = (wanted.select("block", "set_id", F.explode(pairs).alias("pair"), "one_id", "one_key")
                .select("block", "pair.*", "set_id", "one_id", "one_key"))
     loaded = (members.join(texts, (members.one_key == texts.text_key) & members.one_id.eqNullSafe(texts.doc_id))
               .select("block", "part_a", "part_b", "set_id", "text")

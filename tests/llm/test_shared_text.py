@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from playmetrics.llm.decontamination import build_index, find_leaks, leaked_items, lowered_words, without_leaks
-from playmetrics.llm.jaccard_join import near_duplicate_groups
+from playmetrics.llm.jaccard_join import may_be_similar, near_duplicate_groups, profiles
 from playmetrics.llm.line_spread import remove_spread_lines
 from playmetrics.llm.repeated_bytes import remove_repeated_bytes
 from tests.llm.helpers import documents, words
@@ -49,6 +49,24 @@ def test_near_duplicate_groups(spark, size, percent):
         (k, len(sets[k]), group[k]) for k in range(len(texts))]
 
 
+def test_profiles_never_rule_out_similar_sets():
+    rng = np.random.default_rng(8)
+    sets = []
+    for n in (1, 3, 70, 70, 300, 5000):
+        base = rng.integers(0, 1 << 58, n, dtype=np.uint64)
+        sets += [np.unique(np.where(rng.random(n) < change, rng.integers(0, 1 << 58, n, dtype=np.uint64), base))
+                 for change in (0, 0.04, 0.08, 0.3)]
+    sets.append(np.arange(700, dtype=np.uint64) << np.uint64(12))  # all in one bucket, however many there are
+    sizes = np.array([len(x) for x in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    found = [np.frombuffer(x, np.uint8) for x in profiles(np.concatenate(sets), rows, sizes).to_pylist()]
+    assert [int(x.sum()) for x in found] == sizes.tolist()
+    possible = may_be_similar(found, sizes, 85)
+    similar = [any(100 * len(np.intersect1d(x, y)) >= 85 * len(np.union1d(x, y)) for j, y in enumerate(sets) if j != i)
+               for i, x in enumerate(sets)]
+    assert all(possible[np.flatnonzero(similar)]) and not possible[[15, 19, 23]].any()
+
+
 def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
     docs = documents(spark, _odd_texts())
     whole = sorted(near_duplicate_groups(docs).collect())
