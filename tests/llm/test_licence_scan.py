@@ -1,12 +1,54 @@
+import random
 import re
 
-from playmetrics.llm.licence_scan import KEY_WORDS, scan_licences
+from playmetrics.llm.licence_scan import scan_licences
 from playmetrics.llm.licence_templates import FULL_TEXTS, all_templates
 from tests.llm.helpers import documents, words
 
 
-def test_every_template_has_a_key_word():
-    assert all(any(word in text.lower() for word in KEY_WORDS) for _, text in all_templates())
+def _brute_force(text: str, templates: list[tuple[str, str]], min_dice: float) -> list[tuple[str, int, int]]:
+    """Licence, first and last pair of the best passages, from every stretch of the text."""
+    pairs_of = lambda words: list(zip(words, words[1:]))
+    own, found = pairs_of(text.split()), []
+    for name, template in templates:
+        opening, known = pairs_of(template.split())[0], set(pairs_of(template.split()))
+        for first in range(len(own)):
+            if first and own[first - 1] in known and own[first] != opening:
+                continue
+            stretches = []
+            for last in range(first, len(own)):
+                here = set(own[first:last + 1])
+                dice = 2 * len(here & known) / (len(here) + len(known))
+                if own[first] in known and own[last] in known and dice >= min_dice:
+                    stretches.append((2 * len(here & known) - len(here), dice, -first, name, last))
+            found += [max(stretches)] if stretches else []
+    kept = []
+    for new in sorted(found, reverse=True):
+        if all(-new[2] > old[4] + 1 or -old[2] > new[4] + 1 for old in kept):
+            kept.append(new)
+    return sorted((name, -before, last) for _, _, before, name, last in kept)
+
+
+def test_passages_equal_those_of_brute_force(spark):
+    rng = random.Random(4)
+    templates = [("a", " ".join("klmnopqr")), ("b", "k l m k l x y"), ("c", "s t u")]
+    texts = [" ".join(rng.choice(["k l m n o", "p q r", "k l m", "k l x y", "s t u", "s t", "z", "r", "k"])
+                      for _ in range(rng.randrange(1, 9))) for _ in range(150)]
+    got = {k: [] for k in range(len(texts))}
+    for r in scan_licences(documents(spark, texts), templates=templates, min_dice=0.7).collect():
+        start = r.position if r.part == "passage" else 0
+        got[r.doc_id].append((r.licence, start, start + len(r.matched_text.split()) - 2))
+    want = {k: _brute_force(text, templates, 0.7) for k, text in enumerate(texts)}
+    assert sum(map(len, want.values())) > 100
+    assert {k: sorted(found) for k, found in got.items()} == want
+
+
+def test_a_text_of_many_licences(spark):
+    body = " ".join(words(8, 30))
+    text = f"\n\n{body}\n\n".join([FULL_TEXTS["MIT"].strip(), FULL_TEXTS["BSD-3-Clause"].strip()] * 50)
+    rows = scan_licences(documents(spark, [text])).collect()
+    assert sorted(r.licence for r in rows) == ["BSD-3-Clause"] * 50 + ["MIT"] * 50
+    assert {r.dice for r in rows} == {1.0}
 
 
 def test_notices_and_whole_licences_are_found(spark):
