@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.text_arrays import Texts, Words, find_words, mix, text_slices
+from playmetrics.llm.text_arrays import Texts, Words, find_words, mix, ranges, text_slices
 
 # 1: the word counts, 0: it may differ. Any window of 13 words with two changed words holds one of
 # these whole or with the changes at its zeros.
@@ -35,6 +35,7 @@ BETWEEN_WORDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)
 
 FILTER_BITS = 22
 BLOCK_WORDS = 500_000
+COMPARED_LINES = 20_000
 
 LEAKS_SCHEMA = ("doc_id long, item_id long, first_word long, n_words long, n_equal long, item_words long")
 
@@ -99,37 +100,55 @@ def build_index(item_ids: np.ndarray, texts: pa.Array, min_words: int) -> SeedIn
 
 def find_leaks(words: Words, index: SeedIndex, min_words: int, min_equal: float) -> dict[str, np.ndarray]:
     """Overlaps of texts with items: the text's row, the item and the longest agreeing stretch."""
-    lines = [np.zeros((0, 3), np.int64)]
+    longest = int(np.diff(index.first).max(initial=0))
+    n_starts, n_items = len(words.hashes) + longest, len(index.item_ids)
+    lines = [np.zeros(0, np.int64)]
     for seeds, at in spaced_seeds(words.hashes, words.rows, index.masks):
         hit = index.maybe[seeds >> np.uint64(64 - FILTER_BITS)]
         seeds, at = seeds[hit], at[hit]
         low, high = (np.searchsorted(index.seeds, seeds, side) for side in ("left", "right"))
-        count = high - low
-        match = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        at = np.repeat(at, count)
-        lines.append(np.column_stack((words.rows[at], index.items[match], at - index.places[match])))
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for row, item, start in np.unique(np.concatenate(lines), axis=0).tolist():
-        whole = index.words[index.first[item]:index.first[item + 1]]
-        begin, end = max(start, int(words.first[row])), min(start + len(whole), int(words.first[row + 1]))
-        equal = words.hashes[begin:end] == whole[begin - start:end - start]
-        found = agreeing_stretch(equal, min(min_words, len(whole)), min_equal)
-        if found and found[2] > best.get((row, item), (0, 0, 0))[2]:
-            best[row, item] = (begin + found[0] - int(words.first[row]), found[1], found[2])
-    rows = np.array([(*k, *v) for k, v in best.items()], np.int64).reshape(-1, 5)
-    return dict(zip(("row", "item", "first_word", "n_words", "n_equal"), rows.T))
-
-
-def agreeing_stretch(equal: np.ndarray, length: int, share: float) -> tuple[int, int, int] | None:
-    """Start, length and equal words of the part covered by windows of ``length`` words that agree enough."""
-    if len(equal) < length or not length:
-        return None
+        match, at = ranges(low, high - low), np.repeat(at, high - low)
+        start = at - index.places[match] + longest
+        lines.append(np.unique((words.rows[at] * n_items + index.items[match]) * n_starts + start))
+    line, start = np.divmod(np.unique(np.concatenate(lines)), n_starts)
+    row, item = np.divmod(line, max(n_items, 1))
+    parts = [agreeing_stretches(words, index, row[k:k + COMPARED_LINES], item[k:k + COMPARED_LINES],
+                                start[k:k + COMPARED_LINES] - longest, min_words, min_equal)
+             for k in range(0, max(len(row), 1), COMPARED_LINES)]
+    row, item, first, n_words, n_equal = np.concatenate(parts, axis=1)
+    order = np.lexsort((first, -n_equal, item, row))
+    row, item = row[order], item[order]
+    best = np.ones(len(order), bool)
+    best[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
+    chosen = order[best]
+    return {"row": row[best], "item": item[best], "first_word": first[chosen], "n_words": n_words[chosen],
+            "n_equal": n_equal[chosen]}
+
+
+def agreeing_stretches(words: Words, index: SeedIndex, row: np.ndarray, item: np.ndarray, start: np.ndarray,
+                       min_words: int, min_equal: float) -> np.ndarray:
+    """Compare items with texts word by word, each laid along its text from the word ``start``.
+
+    Where windows of ``min_words`` words (or the whole of a shorter item) agree enough, returns row, item, and
+    first word, length and equal words of the part from the first such window to the last.
+    """
+    size = index.first[item + 1] - index.first[item]
+    begin = np.maximum(start, words.first[row])
+    length = np.minimum(start + size, words.first[row + 1]) - begin
+    window = np.minimum(min_words, size)
+    fits = (length >= window) & (window > 0)
+    row, item, start, begin, length, window = (x[fits] for x in (row, item, start, begin, length, window))
+    equal = (words.hashes[ranges(begin, length)] == index.words[ranges(index.first[item] + begin - start, length)])
     total = np.concatenate(([0], np.cumsum(equal)))
-    good = np.flatnonzero(total[length:] - total[:-length] >= share * length)
-    if not len(good):
-        return None
-    start, end = int(good[0]), int(good[-1]) + length
-    return start, end - start, int(total[end] - total[start])
+    offset = np.cumsum(length) - length
+    line = np.repeat(np.arange(len(row)), length - window + 1)
+    at = ranges(offset, length - window + 1)
+    good = total[at + window[line]] - total[at] >= min_equal * window[line]
+    line, at = line[good], at[good]
+    found, first, count = np.unique(line, return_index=True, return_counts=True)
+    low, high = at[first], at[first + count - 1] + window[found]
+    return np.stack((row[found], item[found], begin[found] + low - offset[found] - words.first[row[found]],
+                     high - low, total[high] - total[low]))
 
 
 def benchmark_blocks(benchmark: DataFrame, min_words: int, block_words: int = BLOCK_WORDS) -> Iterator[SeedIndex]:

@@ -152,3 +152,26 @@ def test_benchmark_items_are_found_with_any_allowed_changes(size):
     index = build_index(np.array([1]), pa.array([" ".join(item)]), 13)
     [(_, found)] = lowered_words(pa.array(texts))
     assert sorted(find_leaks(found, index, 13, 0.8)["row"]) == list(range(len(texts)))
+
+
+def test_items_with_a_common_stem_equal_brute_force():
+    """Every item along every place of every text; short stems give many seeds that lead to nothing."""
+    rng = random.Random(21)
+    stem = words(900, 11)
+    items = [" ".join(stem[:rng.choice([0, 7, 11])] + words(1000 + k, rng.randrange(3, 20))) for k in range(60)]
+    texts = [" ".join(words(2000 + k, 5) + [w if rng.random() > 0.1 else "other" for w in items[k % 60].split()]
+                      + stem[:k % 12] + words(3000 + k, k % 9)) for k in range(90)] + ["", "one"]
+    want = set()
+    for row, text in enumerate(texts):
+        own = text.split()
+        for number, item in enumerate(items):
+            other = item.split()
+            size = min(13, len(other))
+            if size >= 6 and any(
+                    sum(x == y for x, y in zip(own[a:a + size], other[b:b + size])) >= 0.8 * size
+                    for a in range(len(own) - size + 1) for b in range(len(other) - size + 1)):
+                want.add((row, number))
+    index = build_index(np.arange(60), pa.array(items), 13)
+    [(_, found)] = lowered_words(pa.array(texts))
+    leaks = find_leaks(found, index, 13, 0.8)
+    assert set(zip(leaks["row"].tolist(), leaks["item"].tolist())) == want and len(want) > 200
