@@ -21,7 +21,7 @@ from playmetrics.llm.suffix_arrays import common_prefixes, suffix_array
 from playmetrics.llm.text_arrays import SpanHasher, Texts, byte_codes, distinct, mix, text_slices
 from playmetrics.session import new_work_dir
 
-ANCHOR = 20
+ANCHOR = 12
 SHARD_BYTES = 2 << 20
 ALL = (1 << 62) - 1
 
