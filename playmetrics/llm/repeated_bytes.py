@@ -4,8 +4,8 @@
    equal stretches have equal anchors. An anchor and all stretches around it are its surroundings.
 2. Surroundings that an earlier document has word for word are repeated as a whole.
 3. Where documents share an anchor but not all around it, suffix arrays over those surroundings
-   find the stretches they do share. A task builds one array per few MB of text (a shard) and
-   merges shards by binary search.
+   find the stretches they do share. Only surroundings of one anchor have to meet, so a task gets
+   them sorted by anchor and holds a few MB at a time, whatever the size of its partition.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.suffix_arrays import common_prefixes, suffix_array
+from playmetrics.llm.suffix_arrays import suffix_array
 from playmetrics.llm.text_arrays import SpanHasher, Texts, byte_codes, distinct, mix, text_slices
 from playmetrics.session import new_work_dir
 
 ANCHOR = 12
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
+COMPARED_ROWS = 250_000
 ALL = (1 << 62) - 1
 
 
@@ -78,15 +79,33 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(scan, "anchor int, around long, sides int, doc_id long, at long")
 
 
+def whole_anchors(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by ``anchor``, about ``rows`` at a time; those of one anchor stay together."""
+    held, count, enough = [], 0, rows
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= enough:
+            table = pa.Table.from_batches(held).combine_chunks()
+            anchor = table["anchor"].to_numpy()
+            last = int(np.searchsorted(anchor, anchor[-1]))
+            if last:
+                yield table.slice(0, last)
+            held, count = table.slice(last).to_batches(), len(table) - last
+            enough = max(rows, 2 * count)
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def _compare(anchors: DataFrame) -> DataFrame:
     """Anchors whose surroundings an earlier document has (``open`` false) or may have in part (true)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        anchor, around, sides, doc, at = (np.concatenate([b.column(k).to_numpy() for b in batches])
-                                          for k in range(5))
+        for table in whole_anchors(batches, COMPARED_ROWS):
+            yield from compare_part(table)
+
+    def compare_part(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        anchor, around, sides, doc, at = (column.to_numpy() for column in table.columns)
         order = np.argsort(around)
         anchor, around, sides, doc, at = (x[order] for x in (anchor, around, sides, doc, at))
         first = np.flatnonzero(np.concatenate(([True], around[1:] != around[:-1])))
@@ -104,68 +123,94 @@ def _compare(anchors: DataFrame) -> DataFrame:
             yield pa.record_batch({"anchor": anchor[part], "doc_id": doc[part], "at": at[part],
                                    "open": unsure[part]})
 
-    return (anchors.repartition("anchor")
+    return (anchors.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(compare, "anchor int, doc_id long, at long, open boolean"))
 
 
-def shared_stretches(texts: list[bytes], owners: np.ndarray, window: int) -> list[int]:
-    """For each string a bit mask of the places where ``window`` bytes start that an earlier owner has too."""
-    shards, at = [], 0
-    while at < len(texts):
-        size, end = 0, at
-        while end < len(texts) and (size < SHARD_BYTES or end == at):
-            size += len(texts[end])
-            end += 1
-        shards.append(_shard(texts[at:end], owners[at:end], window, at))
-        at = end
-    masks = np.zeros(len(texts), np.int64)
-    for k, (strings, places, group, least, keys) in enumerate(shards):
-        least = least.copy()
-        for j, (_, _, _, other_least, other_keys) in enumerate(shards):
-            if j != k and len(other_keys) and len(keys):
-                found = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
-                same = other_keys[found] == keys
-                least[same] = np.minimum(least[same], other_least[found[same]])
-        earlier = least[group] < owners[strings]
-        np.bitwise_or.at(masks, strings[earlier], np.int64(1) << places[earlier])
-    return masks.tolist()
-
-
-def _shard(texts: list[bytes], owners: np.ndarray, window: int, first: int):
-    """Every stretch's string, place and group; each group's smallest owner and bytes, in byte order."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    starts = np.cumsum(lengths) - lengths
-    order, place, group = suffix_array(data, window)
-    shared = common_prefixes(data, order, place, group, starts, lengths, window)
-    string = np.repeat(np.arange(len(texts)), lengths)
-    offset = np.arange(len(data)) - starts[string]
-    whole = offset + window <= lengths[string]
-    group = np.cumsum(shared < window)[whole[order]]
-    stretches = order[whole[order]]
-    if not len(stretches):
-        return stretches, stretches, stretches, owners[:0], np.zeros(0, f"S{window}")
-    begin = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-    least = np.minimum.reduceat(owners[string[stretches]], begin)
-    group = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(group))))
-    windows = np.lib.stride_tricks.sliding_window_view(data, window)[stretches[begin]]
-    keys = np.ascontiguousarray(windows).view(f"S{window}").ravel()
-    return string[stretches] + first, offset[stretches], group, least, keys
+class SharedStretches:
+    """Finds ``window`` bytes that an earlier owner has too, in strings sorted by anchor and then by owner.
+
+    The strings come part by part. Between two parts only the stretches of the last anchor are kept,
+    as its strings may go on in the next part; none of those has a smaller owner than the ones before.
+    """
+
+    def __init__(self, window: int):
+        self.window = window
+        self.anchor = None
+        self.keys = np.zeros(0, f"S{window}")
+        self.owners = np.zeros(0, np.int64)
+
+    def masks(self, strings: pa.Array, anchors: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """For each string a bit mask of the places where such stretches start."""
+        window = self.window
+        masks = np.zeros(len(strings), np.int64)
+        ends = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
+        data = np.frombuffer(strings.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+        lengths = np.diff(ends).astype(np.int64)
+        string = np.repeat(np.arange(len(strings)), lengths)
+        offset = np.arange(len(data)) - (np.cumsum(lengths) - lengths)[string]
+        whole = offset + window <= lengths[string]
+        order, group = suffix_array(data, window)
+        stretches = order[whole[order]]
+        if anchors[0] != self.anchor:
+            self.keys, self.owners = self.keys[:0], self.owners[:0]
+        if len(stretches):
+            group = group[stretches]
+            begin = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+            string, offset = string[stretches], offset[stretches]
+            least = np.minimum.reduceat(owners[string], begin)
+            # Only stretches of the first anchor can have been in earlier parts, only those of the last come again.
+            going_on = anchors[-1] == anchors[0]
+            again = np.maximum.reduceat(string, begin) >= np.searchsorted(anchors, anchors[-1])
+            asked = np.flatnonzero(again | (len(self.keys) > 0))
+            windows = np.lib.stride_tricks.sliding_window_view(data, window)[stretches[begin[asked]]]
+            keys = np.ascontiguousarray(windows).view(f"S{window}").ravel()
+            place = np.searchsorted(self.keys, keys)
+            if len(self.keys):
+                found = np.minimum(place, len(self.keys) - 1)
+                known = self.keys[found] == keys
+                least[asked[known]] = np.minimum(least[asked[known]], self.owners[found[known]])
+            else:
+                known = np.zeros(len(keys), bool)
+            earlier = np.repeat(least, np.diff(np.append(begin, len(group)))) < owners[string]
+            np.bitwise_or.at(masks, string[earlier], np.int64(1) << offset[earlier])
+            if not going_on:
+                self.keys, self.owners = keys[again[asked]], least[asked[again[asked]]]
+            else:
+                self.keys = np.insert(self.keys, place[~known], keys[~known])
+                self.owners = np.insert(self.owners, place[~known], least[asked[~known]])
+        elif anchors[-1] != anchors[0]:
+            self.keys, self.owners = self.keys[:0], self.owners[:0]
+        self.anchor = anchors[-1]
+        return masks
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows, about ``rows`` at a time."""
+    held, count = [], 0
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            held.append(batch.slice(k, rows))
+            count += len(held[-1])
+            if count >= rows:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _resolve(surroundings: DataFrame, window: int) -> DataFrame:
     """Bit masks of the repeated stretches around each open anchor."""
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        masks = shared_stretches(table["bytes"].to_pylist(), table["doc_id"].to_numpy(), window)
-        out = pa.table({"doc_id": table["doc_id"], "at": table["at"], "mask": pa.array(masks, pa.int64())})
-        yield from out.filter(pa.array([m != 0 for m in masks], pa.bool_())).to_batches(max_chunksize=50_000)
-
-    return surroundings.repartition("anchor").mapInArrow(resolve, "doc_id long, at long, mask long")
+        shared = SharedStretches(window)
+        for table in _parts(batches, SHARD_BYTES // (2 * window)):
+            masks = shared.masks(table["bytes"].chunk(0), table["anchor"].to_numpy(), table["doc_id"].to_numpy())
+            out = pa.table({"doc_id": table["doc_id"], "at": table["at"], "mask": masks})
+            yield from out.filter(pa.array(masks != 0)).to_batches()
+
+    return (surroundings.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+            .mapInArrow(resolve, "doc_id long, at long, mask long"))
 
 
 def repeated_ranges(size: int, places: np.ndarray, masks: np.ndarray, window: int) -> np.ndarray:

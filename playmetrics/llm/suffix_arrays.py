@@ -7,13 +7,14 @@ import numpy as np
 PACKED = 7
 
 
-def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes in order of at least their first ``depth`` bytes, each suffix's place and its group.
+def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in order of their first ``depth`` bytes (at least ``PACKED``), and each suffix's group.
 
-    Suffixes in one group agree in at least ``depth`` bytes, and stand in no order among themselves.
+    Suffixes in one group agree in exactly these bytes, and stand in no order among themselves.
 
     Larsson-Sadakane refinement: groups of suffixes that agree in their first bytes are split by
     the groups of what follows, which doubles the depth; suffixes alone in a group are left alone.
+    The last step looks less far ahead, so that it ends at ``depth``.
     """
     n = len(data)
     padded = np.concatenate((data, np.zeros(PACKED, np.uint8))).astype(np.int64)
@@ -27,50 +28,19 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
     group[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     known = PACKED
     while known < depth:
+        ahead = min(known, depth - known)
         groups = group[order]
         same = groups[1:] == groups[:-1]
         open_places = np.flatnonzero(np.concatenate((same, [False])) | np.concatenate(([False], same)))
         if not len(open_places):
             break
         suffixes = order[open_places]
-        key = groups[open_places] << 32 | group[np.minimum(suffixes + known, n)] + 1
+        key = groups[open_places] << 32 | group[np.minimum(suffixes + ahead, n)] + 1
         again = np.argsort(key)
         suffixes, key = suffixes[again], key[again]
         order[open_places] = suffixes
         new = np.ones(len(key), bool)
         new[1:] = key[1:] != key[:-1]
         group[suffixes] = open_places[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-        known *= 2
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    return order, place, group[:n]
-
-
-def common_prefixes(data: np.ndarray, order: np.ndarray, place: np.ndarray, group: np.ndarray,
-                    starts: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
-    """For each place, the bytes its suffix shares with the one before it, up to ``depth``.
-
-    Kasai's method, moving through all strings ``data[start:start + length]`` at once: the next
-    suffix of a string shares at least one byte less than the last one did. That rests on the order
-    of the two, so it doesn't hold after suffixes of one group; those need no comparison themselves.
-    """
-    padded = np.concatenate((data.astype(np.int16), -1 - np.arange(2 * depth, dtype=np.int16)))
-    shared = np.zeros(len(starts), np.int64)
-    result = np.zeros(len(data), np.int64)
-    for step in range(int(lengths.max(initial=0))):
-        active = np.flatnonzero(lengths > step)
-        at = starts[active] + step
-        before = order[np.maximum(place[at] - 1, 0)]
-        last = shared[active]
-        have = np.where(last < depth, np.maximum(last - 1, 0), 0)
-        have[group[at] == group[before]] = depth
-        growing = np.flatnonzero((place[at] > 0) & (have < depth))
-        while len(growing):
-            more = padded[at[growing] + have[growing]] == padded[before[growing] + have[growing]]
-            growing = growing[more]
-            have[growing] += 1
-            growing = growing[have[growing] < depth]
-        have[place[at] == 0] = 0
-        shared[active] = have
-        result[place[at]] = have
-    return result
+        known += ahead
+    return order, group[:n]

@@ -23,7 +23,7 @@ class WordIndex:
         gaps = np.flatnonzero(self.text == GAP)
         self.starts, self.ends = gaps[:-1] + 1, gaps[1:]
         # Words differ, so two suffixes differ by the end of their second word.
-        order, _, _ = suffix_array(self.text, 2 * int((self.ends - self.starts).max(initial=0)) + 4)
+        order, _ = suffix_array(self.text, 2 * int((self.ends - self.starts).max(initial=0)) + 4)
         self.before = self.text[order - 1]
         self._size = len(order)
         self._places = np.sort(self.before.astype(np.int64) * self._size + np.arange(self._size))

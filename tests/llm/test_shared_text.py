@@ -12,7 +12,7 @@ import pytest
 from playmetrics.llm.decontamination import build_index, find_leaks, leaked_items, lowered_words, without_leaks
 from playmetrics.llm.jaccard_join import may_be_similar, near_duplicate_groups, profiles
 from playmetrics.llm.line_spread import remove_spread_lines
-from playmetrics.llm.repeated_bytes import remove_repeated_bytes
+from playmetrics.llm.repeated_bytes import SharedStretches, remove_repeated_bytes, whole_anchors
 from tests.llm.helpers import documents, words
 
 
@@ -175,3 +175,34 @@ def test_items_with_a_common_stem_equal_brute_force():
     [(_, found)] = lowered_words(pa.array(texts))
     leaks = find_leaks(found, index, 13, 0.8)
     assert set(zip(leaks["row"].tolist(), leaks["item"].tolist())) == want and len(want) > 200
+
+
+def test_repeated_stretches_are_found_across_parts():
+    """Strings of common anchors come in many small parts; each part is compared with all before it."""
+    rng = random.Random(4)
+    rows = []
+    for anchor in range(-6, 6):
+        core = bytes(rng.choices(b"abc", k=4))
+        rows += [(anchor, rng.randrange(40), bytes(rng.choices(b"ab", k=3)) + core + bytes(rng.choices(b"ab", k=3)))
+                 for _ in range(rng.choice([1, 5, 60]))]
+    rows.sort(key=lambda row: row[:2])
+    least = {}
+    for anchor, owner, text in rows:
+        for k in range(3):
+            least[anchor, text[k:k + 8]] = min(owner, least.get((anchor, text[k:k + 8]), owner))
+    want = [sum(1 << k for k in range(3) if least[anchor, text[k:k + 8]] < owner) for anchor, owner, text in rows]
+    for size in (1, 7, 50):
+        shared, got = SharedStretches(8), []
+        for at in range(0, len(rows), size):
+            anchors, owners, texts = zip(*rows[at:at + size])
+            got += shared.masks(pa.array(texts, pa.binary()), np.array(anchors), np.array(owners)).tolist()
+        # Stretches that strings of another anchor have too may be found as well.
+        assert all(g & w == w for g, w in zip(got, want)) and any(want)
+
+
+def test_anchors_stay_whole_in_parts():
+    anchors = np.sort(np.random.default_rng(3).integers(-5, 5, 300) // 3)
+    batches = [pa.record_batch({"anchor": anchors[k:k + 7]}) for k in range(0, 300, 7)]
+    parts = [part["anchor"].to_pylist() for part in whole_anchors(iter(batches), 20)]
+    assert sum(parts, []) == anchors.tolist() and len(parts) > 2
+    assert all(a[-1] != b[0] for a, b in zip(parts, parts[1:]))
