@@ -44,14 +44,15 @@ def plays_left_join(streams: DataFrame, songs: DataFrame) -> DataFrame:
 def plays_star_join(streams: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Plays paired with every matching listing and listener row (inner).
 
-    One pass over the plays finds the hot tracks and the heavy listeners for both joins.
+    One pass over the plays finds the hot tracks and the heavy listeners for both joins. Listeners
+    add least to a row, so they are joined first: rows with the catalogue's texts never move again.
     """
     cat = listings(songs, "id", "artists", "track_genre").withColumnRenamed("id", "song_id")
     who = users.where(F.col("user_id").isNotNull()).select("user_id", "user_age")
     plays = streams.select("user_id", "track_id", "listen_time")
     hot = hot_keys(plays, "track_id", "user_id")
-    with_song = salted_join(plays, cat, "track_id", "inner", hot=hot["track_id"])
-    return (salted_join(with_song, who, "user_id", "inner", hot=hot["user_id"])
+    with_listener = salted_join(plays, who, "user_id", "inner", hot=hot["user_id"])
+    return (salted_join(with_listener, cat, "track_id", "inner", hot=hot["track_id"])
             .select("user_id", "track_id", "listen_time", "song_id", "artists",
                     "track_genre", "user_age"))
 
