@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.llm.suffix_arrays import suffix_array
 from playmetrics.llm.text_arrays import SpanHasher, Texts, byte_codes, distinct, mix, text_slices
-from playmetrics.session import new_work_dir
+from playmetrics.session import new_work_dir, shuffles_dropped
 
 ANCHOR = 12
 SHARD_BYTES = 1 << 20
@@ -221,8 +221,10 @@ def repeated_ranges(size: int, places: np.ndarray, masks: np.ndarray, window: in
     np.add.at(change, low[whole], 1)
     np.add.at(change, np.minimum(places[whole] + window, size), -1)
     low, masks = low[~whole], masks[~whole]
-    for bit in range(window - ANCHOR + 1):
-        start = low[masks >> bit & 1 == 1] + bit
+    bits = np.arange(window - ANCHOR + 1)
+    for k in range(0, len(masks), 4096):
+        place, bit = np.nonzero(masks[k:k + 4096, None] >> bits & 1)
+        start = low[k + place] + bit
         np.add.at(change, start, 1)
         np.add.at(change, start + window, -1)
     covered = np.concatenate(([False], np.cumsum(change[:-1]) > 0, [False]))
@@ -240,7 +242,8 @@ def remove_repeated_bytes(docs: DataFrame, *, window: int = 50) -> DataFrame:
     check = F.hash("text")
     texts = docs.select(F.col("doc_id").cast("long"), check.alias("check"), F.coalesce("text", F.lit("")).alias("text"))
     path = new_work_dir(spark, "anchors")
-    _compare(_anchors(texts.where("doc_id is not null"), window)).write.parquet(path)
+    with shuffles_dropped(spark):
+        _compare(_anchors(texts.where("doc_id is not null"), window)).write.parquet(path)
     anchors = spark.read.parquet(path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
