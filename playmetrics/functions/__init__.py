@@ -2,6 +2,7 @@
 
 from playmetrics.functions.columns import (
     AGE_BANDS,
+    SECONDS_PER_HOUR,
     age_band,
     age_band_order,
     epoch_seconds,
@@ -15,6 +16,7 @@ from playmetrics.functions.columns import (
 
 __all__ = [
     "AGE_BANDS",
+    "SECONDS_PER_HOUR",
     "age_band",
     "age_band_order",
     "epoch_seconds",

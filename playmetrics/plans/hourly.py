@@ -14,10 +14,6 @@ def _inputs(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "users"))
 
 
-def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hk.hourly_matched_plays(*_inputs(spark, data_dir))
-
-
 def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners, top artist, plays per listener, diversity and top age band per hour."""
     return hk.hourly_kpis(*_inputs(spark, data_dir))
@@ -25,33 +21,32 @@ def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct listeners per hour among matched plays."""
-    return hk.hourly_unique_listeners(_matched(spark, data_dir))
+    return hk.hourly_unique_listeners(*_inputs(spark, data_dir))
 
 
 def hourly_top_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most-played artists value per hour with its row count."""
-    streams, songs, users = _inputs(spark, data_dir)
-    return hk.hourly_top_artist(hk.hourly_matched_plays(streams, songs, users), songs)
+    return hk.hourly_top_artist(*_inputs(spark, data_dir))
 
 
 def avg_sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows per distinct listener per hour."""
-    return hk.avg_sessions_per_user(_matched(spark, data_dir))
+    return hk.avg_sessions_per_user(*_inputs(spark, data_dir))
 
 
 def track_diversity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tracks divided by joined rows per hour."""
-    return hk.track_diversity_index(_matched(spark, data_dir))
+    return hk.track_diversity_index(*_inputs(spark, data_dir))
 
 
 def most_engaged_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age band with the most joined rows per hour."""
-    return hk.most_engaged_age_group(_matched(spark, data_dir))
+    return hk.most_engaged_age_group(*_inputs(spark, data_dir))
 
 
 def age_band_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows per age band and hour."""
-    return hk.age_band_hourly_plays(_matched(spark, data_dir))
+    return hk.age_band_hourly_plays(*_inputs(spark, data_dir))
 
 
 def plays_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
