@@ -53,10 +53,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def artist_listener_edges(streams: DataFrame, songs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)``: every artists value played by a known listener, and
-    the distinct (artists, user_id, listen_date) edges of plays with a date."""
+    the distinct (artists, user_id, listen_date) edges of plays with a date.
+
+    Plays are not made distinct before the join: few are equal, so each task would hold
+    nearly all plays that it reads."""
     plays = (streams.where(F.col("user_id").isNotNull())
-             .select("user_id", "track_id", utc_date("listen_time").alias("listen_date"))
-             .distinct())
+             .select("user_id", "track_id", utc_date("listen_time").alias("listen_date")))
     cat = listings(songs, "artists").where(F.col("artists").isNotNull()).distinct()
     played = plays.join(cat, "track_id", "inner")
     nodes = played.select("artists").distinct()

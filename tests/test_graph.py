@@ -73,3 +73,13 @@ def test_artist_components_match_brute_force(spark, test_data_dir, folder):
     got = {r.artists: (r.component, r.size) for r in
            reports.artist_co_listen_components(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_plays_are_joined_before_equal_rows_are_dropped(spark):
+    """Making plays distinct by track first would hold nearly all of them in memory."""
+    plays = spark.createDataFrame([(1, "t", None)], "user_id long, track_id string, listen_time timestamp")
+    songs = spark.createDataFrame([("t", "X")], "track_id string, artists string")
+    _, edges = graph.artist_listener_edges(plays, songs)
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    # One aggregate drops repeated listings, the other repeated edges.
+    assert plan.count("Aggregate") == 2
