@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from playmetrics.operators.skew import salted_join
 from playmetrics.sinks.csv_sink import write_csv_overwrite
-from playmetrics.sources.csv_files import list_files, read_csv, read_headers, scan_upload_folder
+from playmetrics.sources.csv_files import list_files, read_csv, read_headers, scan_upload_folder, union_files_by_name
 
 
 def test_written_text_reads_back_as_it_was(spark, scratch_dir):
@@ -47,3 +47,19 @@ def test_a_dated_tree_is_listed_and_read_by_many_tasks(spark, scratch_dir):
     assert [r.path.split("/")[-3:-1] for r in list_files(spark, scratch_dir, "2024/02/03/*.csv").collect()] == [["02", "03"]]
     for work in (files, read_headers(files)):
         assert work.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_headers_are_read_by_all_cores_at_once(spark, scratch_dir):
+    for k in range(20):
+        with open(f"{scratch_dir}/{k}.csv", "w") as f:  # made-up plays
+            f.write(f"user_id,track_id,listen_time\n{k},x,2024-03-01 10:00:00\n")
+    paths = spark.createDataFrame([(f"{scratch_dir}/{k}.csv",) for k in range(20)], "path string")
+    headers = paths.repartition(20, "path").withColumn("header", F.lit("user_id,track_id,listen_time"))
+    spark.sparkContext.setJobGroup("headers", "one job for all partitions, not one for each")
+    try:
+        plays = union_files_by_name(spark, headers)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("headers"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 3
+    assert sorted(r.user_id for r in plays.collect()) == list(range(20))
